@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeshore.plans import bookstore, reference_sql, school
+from lakeshore.plans import bookstore, customers, hr, orders_tables, reference_sql, school
 from tests.helpers import assert_same, duck_connection
 
 BATCH = {
@@ -26,6 +26,13 @@ BATCH = {
     "large_course_totals": school.large_course_totals,
     "daily_enrollment_sales": school.daily_enrollment_sales,
     "top_student_countries": school.top_student_countries,
+    "staff_salary_update": hr.staff_salary_update,
+    "staff_delete_where": hr.staff_delete_where,
+    "customers_merge_upsert": customers.customers_merge_upsert,
+    "customer_merge_rerun": customers.customer_merge_rerun,
+    "orders_insert_append": orders_tables.orders_insert_append,
+    "schema_enforced_overwrite": orders_tables.schema_enforced_overwrite,
+    "replace_table_as_select": orders_tables.replace_table_as_select,
 }
 
 
