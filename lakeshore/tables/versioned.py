@@ -222,12 +222,13 @@ class VersionedTable:
 
     def create_as(self, df: DataFrame, comment: str | None = None,
                   operation: str = "CREATE TABLE AS SELECT",
-                  max_records_per_file: int | None = None) -> int:
+                  max_records_per_file: int | None = None,
+                  batch_id: int | None = None) -> int:
         """``CREATE TABLE t AS SELECT``; also ``CREATE OR REPLACE`` when the table exists."""
         version = self._next_version()
         target, m = self._write(df, version, max_records_per_file=max_records_per_file)
         return self._commit(operation, [target], df.schema, m["written"],
-                            metrics=m, comment=comment)
+                            metrics=m, comment=comment, batch_id=batch_id)
 
     def replace(self, df: DataFrame, comment: str | None = None) -> int:
         """``CREATE OR REPLACE TABLE t AS SELECT``: new rows and schema, history kept."""
