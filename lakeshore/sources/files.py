@@ -68,3 +68,37 @@ def file_inventory(spark: SparkSession, path: str, with_content: bool = False,
     df = reader.load(path)
     cols = ["path", "modificationTime", "length"] + (["content"] if with_content else [])
     return df.select(*cols)
+
+
+# Session setting that holds the root folder of landed datasets; SQL reads it
+# through ``${lakeshore.dataset.root}`` substitution.
+DATASET_ROOT_CONF = "lakeshore.dataset.root"
+
+
+def set_dataset_root(spark: SparkSession, root: str) -> None:
+    spark.conf.set(DATASET_ROOT_CONF, root)
+
+
+def create_table_from_files(spark: SparkSession, table: str, fmt: str, relative_path: str) -> DataFrame:
+    """``CREATE TABLE t AS SELECT *, source_file FROM <fmt>.`${root}/<path>```.
+
+    The dataset root comes from the session setting ``lakeshore.dataset.root``
+    and each row records the file it came from.
+    """
+    spark.sql(f"CREATE TABLE {table} AS SELECT *, _metadata.file_path AS source_file "
+              f"FROM {fmt}.`${{{DATASET_ROOT_CONF}}}/{relative_path}`")
+    return spark.table(table)
+
+
+def register_csv_table(spark: SparkSession, table: str, columns_ddl: str, location: str,
+                       sep: str = ";", header: bool = True) -> DataFrame:
+    """``CREATE TABLE t (cols) USING CSV OPTIONS (...) LOCATION p``: the files stay
+    where they are and are read on every query."""
+    spark.sql(f"CREATE TABLE {table} ({columns_ddl}) USING CSV "
+              f"OPTIONS (header '{str(header).lower()}', delimiter '{sep}') LOCATION '{location}'")
+    return spark.table(table)
+
+
+def refresh_table(spark: SparkSession, table: str) -> None:
+    """``REFRESH TABLE``: drop the cached file listing so new files become visible."""
+    spark.catalog.refreshTable(table)
