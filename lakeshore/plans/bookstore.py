@@ -14,7 +14,9 @@ from lakeshore.functions import profile, sql_functions
 from lakeshore.functions.arrays import discounted, field_values, items_where
 from lakeshore.functions.dates import epoch_to_timestamp, timestamp_day_start
 from lakeshore.operators import nested, sets
+from lakeshore.session import new_run_dir
 from lakeshore.sources.datasets import BOOK_COLUMNS, ORDER_COLUMNS, read_table
+from lakeshore.tables.versioned import VersionedTable
 
 # The twelve best-selling book ids that get their own pivot column.
 TOP_BOOK_IDS = ["B01", "B02", "B03", "B04", "B05", "B06",
@@ -126,9 +128,13 @@ def orders_enriched_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_book_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """One row per customer, one column per top book with the quantity bought."""
-    return book_pivot(enriched_items(_orders(spark, root),
-                                     read_table(spark, root, "catalog_books")))
+    """One row per customer, one column per top book with the quantity bought,
+    stored as the ``transactions`` table and read back from it."""
+    pivot = book_pivot(enriched_items(_orders(spark, root),
+                                      read_table(spark, root, "catalog_books")))
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'customer_book_pivot')}/transactions")
+    table.create_as(pivot, comment="Quantity bought per customer of each top book")
+    return table.read()
 
 
 def orders_union_distinct(spark: SparkSession, root: str) -> DataFrame:

@@ -66,3 +66,16 @@ def replace_table_as_select(spark: SparkSession, root: str) -> DataFrame:
     table = _orders_table(spark, "replace_table_as_select", read_table(spark, root, "new_orders"))
     table.replace(spark.read.parquet(table_path(root, "book_orders")))
     return table.read()
+
+
+def table_history(spark: SparkSession, root: str) -> DataFrame:
+    """``DESCRIBE HISTORY`` of the orders table after a create, an insert of the
+    new drop, a refused write, an overwrite and a replacement: one row per
+    version with its operation and row counts, newest first."""
+    table = _orders_table(spark, "table_history", read_table(spark, root, "book_orders"))
+    new_orders = read_table(spark, root, "new_orders").select(*ORDER_COLUMNS)
+    table.append(new_orders)
+    try_write(table.append, new_orders.withColumn("extra", F.lit(1)))
+    table.overwrite(new_orders)
+    table.replace(spark.read.parquet(table_path(root, "book_orders")))
+    return table.history()

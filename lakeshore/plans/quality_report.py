@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.quality import ExpectationFailed, check_or_fail, rule_counts
 from lakeshore.session import new_run_dir
 from lakeshore.sources.datasets import ORDER_COLUMNS, ORDER_SCHEMA, read_table
-from lakeshore.streaming.pipelines import VALID_EMAIL, VALID_ORDER_NUMBER, EventLog, _now
+from lakeshore.streaming.pipelines import VALID_EMAIL, VALID_ORDER_NUMBER, EventLog, utc_now
 from lakeshore.tables.versioned import VersionedTable
 
 
@@ -26,7 +26,7 @@ def expectation_report(spark: SparkSession, root: str) -> DataFrame:
         rule_counts(enrollments, {VALID_EMAIL: F.col("email").isNotNull()}, "enrollments"))
     rows = report.collect()
     log = EventLog(spark, f"{new_run_dir(spark, 'expectation_report')}/system/events")
-    run_id, now = uuid.uuid4().hex, _now()
+    run_id, now = uuid.uuid4().hex, utc_now()
     log.append([(run_id, now, r["dataset"], r["rule"], None, r["failed_records"]) for r in rows])
     return spark.createDataFrame(rows, report.schema)
 

@@ -79,7 +79,8 @@ def set_dataset_root(spark: SparkSession, root: str) -> None:
     spark.conf.set(DATASET_ROOT_CONF, root)
 
 
-def create_table_from_files(spark: SparkSession, table: str, fmt: str, relative_path: str) -> DataFrame:
+def create_table_from_files(spark: SparkSession, table: str, fmt: str,
+                            relative_path: str) -> DataFrame:
     """``CREATE TABLE t AS SELECT *, source_file FROM <fmt>.`${root}/<path>```.
 
     The dataset root comes from the session setting ``lakeshore.dataset.root``

@@ -27,8 +27,10 @@ class OrdersMedallion:
     """Order files → bronze → customer-enriched silver → daily books per customer."""
 
     def __init__(self, spark: SparkSession, workdir: str, landing_dir: str,
-                 customers: DataFrame, file_format: str = "parquet"):
+                 customers: DataFrame, file_format: str = "parquet",
+                 state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.workdir = workdir.rstrip("/")
         self.landing_dir = landing_dir
         self.customers = customers
@@ -51,7 +53,8 @@ class OrdersMedallion:
 
     def run_gold(self) -> None:
         run(replace_each_trigger(daily_books(self.silver.read_stream()), self.gold,
-                                 f"{self.workdir}/_checkpoints/gold"))
+                                 f"{self.workdir}/_checkpoints/gold",
+                                 state_partitions=self.state_partitions))
         self.gold.refresh()
 
     def run_all(self) -> None:
@@ -66,8 +69,10 @@ class OrdersMedallion:
 class EnrollmentsMedallion:
     """Enrollment JSON files → bronze → cleansed silver → enrollments per student."""
 
-    def __init__(self, spark: SparkSession, workdir: str, landing_dir: str):
+    def __init__(self, spark: SparkSession, workdir: str, landing_dir: str,
+                 state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.workdir = workdir.rstrip("/")
         self.landing_dir = landing_dir
         self.bronze = AppendTable(spark, f"{self.workdir}/enrollments_bronze")
@@ -85,7 +90,8 @@ class EnrollmentsMedallion:
 
     def run_gold(self) -> None:
         run(replace_each_trigger(enrollments_per_student(self.silver.read_stream()), self.gold,
-                                 f"{self.workdir}/_checkpoints/gold"))
+                                 f"{self.workdir}/_checkpoints/gold",
+                                 state_partitions=self.state_partitions))
         self.gold.refresh()
 
     def run_all(self) -> None:

@@ -63,10 +63,11 @@ class EventLog:
     def read(self) -> DataFrame:
         if not fs.exists(self.spark, self.path):
             return self.spark.createDataFrame([], EVENT_SCHEMA)
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.path}/*")
+        return (self.spark.read.schema(EVENT_SCHEMA)
+                .option("recursiveFileLookup", "true").parquet(self.path))
 
 
-def _now() -> dt.datetime:
+def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -237,7 +238,7 @@ class BookstorePipeline:
         self.refresh_country_tables()
         self.refresh_books()
         failed = _observed(cleaned_batches, VALID_ORDER_NUMBER, "failed_records")
-        now = _now()
+        now = utc_now()
         cleaned_in = _rows_in(self.orders_cleaned)
         cleaned_failed = int(self.orders_cleaned.history().select(
             F.get_json_object("observed", f"$.{VALID_ORDER_NUMBER}.failed_records")
@@ -326,7 +327,7 @@ class SchoolPipeline:
             self.gold.overwrite(gold, check_schema=False)
         else:
             self.gold.create_as(gold, comment="Enrollment count and amount per country")
-        now = _now()
+        now = utc_now()
         self.events.append([
             (run_id, now, "enrollments_bronze", None, _rows_in(self.enrollments_bronze), None),
             (run_id, now, "students", None, self.students.entry()["num_rows"], None),

@@ -97,7 +97,8 @@ class AppendTable:
     def history(self) -> DataFrame:
         if not fs.exists(self.spark, f"{self.path}/_history"):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.path}/_history/*")
+        return (self.spark.read.schema(HISTORY_SCHEMA)
+                .option("recursiveFileLookup", "true").parquet(f"{self.path}/_history"))
 
 
 def run(query: StreamingQuery) -> StreamingQuery:
@@ -123,8 +124,16 @@ def append_run(table: AppendTable, df: DataFrame) -> list[dict]:
 
 def replace_each_trigger(df: DataFrame, table: VersionedTable, checkpoint: str,
                          available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
-    """Write the complete result of ``df`` as a new table version on every trigger."""
+                         processing_time: str | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Write the complete result of ``df`` as a new table version on every trigger.
+
+    A streaming aggregation keeps its state in ``spark.sql.shuffle.partitions``
+    partitions, fixed when its checkpoint is first created and not coalesced
+    by adaptive execution. ``state_partitions`` sets that number for this
+    query only (the session setting is restored once the query has started);
+    size it to the state, e.g. one partition per few hundred MB of keys.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.refresh()
         if table.batch_written(batch_id):
@@ -139,4 +148,12 @@ def replace_each_trigger(df: DataFrame, table: VersionedTable, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=available_now))
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    saved = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", saved)

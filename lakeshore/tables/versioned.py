@@ -86,10 +86,13 @@ class VersionedTable:
     def _load_history(self) -> list[dict]:
         if not fs.exists(self.spark, self.history_path):
             return []
-        rows = (self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.history_path}/*")
-                .orderBy("version").collect())
+        rows = self._history_frame().orderBy("version").collect()
         return [r.asDict() for r in rows]
 
+    def _history_frame(self) -> DataFrame:
+        return (self.spark.read.schema(HISTORY_SCHEMA)
+                .option("recursiveFileLookup", "true").parquet(self.history_path))
+
     def refresh(self) -> "VersionedTable":
         self._log = self._load_history()
         return self
@@ -103,7 +106,7 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per version, newest first (``DESCRIBE HISTORY``)."""
-        return (self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.history_path}/*")
+        return (self._history_frame()
                 .select("version", "timestamp", "operation", "parameters", "num_rows",
                         "num_written_rows", "num_updated_rows", "num_inserted_rows",
                         "num_deleted_rows", "batch_id")
