@@ -54,3 +54,16 @@ def test_json_without_inference_and_inventory(spark, tmp_path):
     assert tagged[0]["source_file"].endswith(".json")
     typed = files.read_json(spark, landing).select(F.col("price")).first()[0]
     assert typed == 10.5
+
+
+def test_json_parsing_needs_a_schema(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from lakeshore.functions.profile import PROFILE_SAMPLE, parse_with_sample
+    with pytest.raises(AnalysisException):
+        spark.sql("SELECT from_json('{\"a\": 1}') AS p").collect()
+    row = spark.createDataFrame([(PROFILE_SAMPLE,), ('{"first_name": "x", "address": {"c',)],
+                                "profile STRING").select(
+        parse_with_sample(spark, "profile").alias("p")).collect()
+    assert row[0]["p"]["address"]["city"] == "Paris" and row[1]["p"] is None

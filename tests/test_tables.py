@@ -153,3 +153,16 @@ def test_vacuum_retention(spark, tmp_path):
     assert [r["id"] for r in t.read().collect()] == [3]
     with pytest.raises(Exception):
         t.read(1).collect()
+
+
+def test_racing_writers_cannot_both_commit(spark, tmp_path):
+    path = str(tmp_path / f"race-{uuid.uuid4().hex[:6]}")
+    first = VersionedTable(spark, path)
+    first.create_as(spark.createDataFrame([(1,)], "id INT"))
+    second = VersionedTable(spark, path)
+    first.append(spark.createDataFrame([(2,)], "id INT"))
+    with pytest.raises(Exception):
+        second.append(spark.createDataFrame([(3,)], "id INT"))
+    fresh_view = VersionedTable(spark, path)
+    assert fresh_view.version == 1
+    assert sorted(r["id"] for r in fresh_view.read().collect()) == [1, 2]
