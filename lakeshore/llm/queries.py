@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import language_id, near_duplicates, secret_scan, sequence_packing, source_mixing
+from lakeshore.llm import (language_id, near_duplicates, perplexity_rules, quality_classifier,
+                           secret_scan, sequence_packing, source_mixing)
 from lakeshore.llm.common import remainder
 from lakeshore.sources.datasets import read_table
 
@@ -39,3 +40,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = language_id.identify_languages(
         docs.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    fold = remainder("doc_id", 5)
+    model = quality_classifier.train_quality(docs, read_table(spark, root, "labels"), fold != 0)
+    scored = quality_classifier.score_quality(
+        docs.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, repetition and perplexity of every document, and whether it is kept."""
+    return perplexity_rules.apply_quality_rules(read_table(spark, root, "documents"))
