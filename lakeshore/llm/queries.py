@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import (language_id, near_duplicates, perplexity_rules, quality_classifier,
-                           secret_scan, sequence_packing, source_mixing)
+from lakeshore.llm import (language_id, licence_scan, near_duplicates, perplexity_rules, quality_classifier,
+                           secret_scan, sequence_packing, source_mixing, vector_search)
 from lakeshore.llm.common import remainder
 from lakeshore.sources.datasets import read_table
 
@@ -55,3 +55,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts, repetition and perplexity of every document, and whether it is kept."""
     return perplexity_rules.apply_quality_rules(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licence of every document; sources and their languages are the directories."""
+    path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
+    return licence_scan.scan_licences(read_table(spark, root, "documents"), path)
