@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import (language_id, licence_scan, near_duplicates, perplexity_rules, quality_classifier,
-                           secret_scan, sequence_packing, source_mixing, vector_search)
+from lakeshore.llm import (language_id, licence_scan, near_duplicates, passage_dedup, perplexity_rules,
+                           quality_classifier, secret_scan, sequence_packing, source_mixing,
+                           vector_search)
 from lakeshore.llm.common import remainder
 from lakeshore.sources.datasets import read_table
 
@@ -66,3 +67,8 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licence of every document; sources and their languages are the directories."""
     path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
     return licence_scan.scan_licences(read_table(spark, root, "documents"), path)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return passage_dedup.remove_repeated_passages(read_table(spark, root, "documents"))
