@@ -11,24 +11,24 @@ from lakeshore.llm.common import stored
 def components(links: DataFrame) -> DataFrame:
     """(a, b) links of long ids to (id, component): the smallest id reachable.
 
-    Each round takes the smallest label among a node's neighbours and then the
-    label of that label, so that long chains shrink by halves. The tables are
-    written between rounds: both sides of a join come straight from files, and
-    adaptive execution can split the rows of a node with very many links.
+    Each round moves every node to the smallest of itself and its neighbours and
+    rewrites the links accordingly. Links within one node fall away, so that the
+    table shrinks quickly. Tables are written between rounds: both sides of a
+    join come straight from files, and adaptive execution can split the rows of
+    a node with very many links.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(),
-                  "links")
-    labels = stored(both.groupBy(F.col("a").alias("id"))
-                    .agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    edges = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
+    labels = None
     while True:
-        near = (both.join(labels, both.b == labels.id).groupBy("a")
-                .agg(F.min("component").alias("near")))
-        lower = stored(labels.join(near, labels.id == near.a)
-                       .select("id", F.least("component", "near").alias("component"),
-                               F.col("component").alias("before")), "labels")
-        up = lower.select(F.col("id").alias("up"), F.col("component").alias("above"))
-        labels = stored(lower.join(up, lower.component == up.up)
-                        .select("id", F.col("above").alias("component"), "before"), "labels")
-        if labels.where("component <> before").isEmpty():
-            return labels.select("id", "component")
-        labels = labels.select("id", "component")
+        to = stored(edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("to")),
+                    "moves")
+        if labels is None:
+            labels = to.select("id", F.col("to").alias("component"))
+        else:
+            moved = to.toDF("from", "to")
+            labels = stored(labels.join(moved, labels.component == moved["from"], "left")
+                            .select("id", F.coalesce("to", "component").alias("component")), "labels")
+        edges = stored(edges.join(to.toDF("a", "x"), "a").join(to.toDF("b", "y"), "b").where("x <> y")
+                       .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "links")
+        if edges.isEmpty():
+            return labels
