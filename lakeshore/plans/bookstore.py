@@ -96,8 +96,17 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_customer_books(spark: SparkSession, root: str) -> DataFrame:
-    """Daily books per customer: the batch form of the medallion gold table."""
-    return daily_books(silver_orders(_orders(spark, root), _customers(spark, root)))
+    """Daily books per customer: the batch form of the medallion gold table.
+
+    Orders are summed by customer and day before the join, so that the rows of a
+    customer with very many orders shrink before they are shuffled.
+    """
+    day = timestamp_day_start(epoch_to_timestamp("order_timestamp"))
+    daily = (_orders(spark, root).where(F.col("quantity") > 0)
+             .groupBy("customer_id", day.alias("order_date"))
+             .agg(F.sum("quantity").alias("books_counts")))
+    return (daily.join(customer_names(_customers(spark, root)), "customer_id")
+            .select("customer_id", "f_name", "l_name", "order_date", "books_counts"))
 
 
 def orders_silver_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -216,9 +216,11 @@ class BookstorePipeline:
                                f"{self.workdir}/_schemas/books_bronze", infer_types=False)
         self.books_bronze.record(run(self.books_bronze.write_stream(stream)))
         state = self.books_state
+        checkpoint = f"{self.workdir}/_checkpoints/books_silver"
         query = (self.books_bronze.read_stream().writeStream
-                 .foreachBatch(lambda batch, batch_id: apply_book_changes(state, batch, batch_id))
-                 .option("checkpointLocation", f"{self.workdir}/_checkpoints/books_silver")
+                 .foreachBatch(lambda batch, batch_id: apply_book_changes(
+                     state.fed_by(checkpoint), batch, batch_id))
+                 .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         run(query)
         state.refresh()

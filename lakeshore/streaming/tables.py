@@ -9,8 +9,9 @@ observed in it).
 
 ``replace_each_trigger``: complete-mode output. The Parquet sink cannot take
 complete mode, so every micro-batch's full result is written as the next
-version of a ``VersionedTable`` from ``foreachBatch``; a batch id already
-committed is skipped, so a replayed batch writes nothing twice.
+version of a ``VersionedTable`` from ``foreachBatch``; a batch that the same
+stream has already committed is skipped, so a replay writes nothing twice and a
+stream with a new checkpoint loses nothing.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def replace_each_trigger(df: DataFrame, table: VersionedTable, checkpoint: str,
     size it to the state, e.g. one partition per few hundred MB of keys.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.refresh()
+        table.fed_by(checkpoint).refresh()
         if table.batch_written(batch_id):
             return
         if table.exists():

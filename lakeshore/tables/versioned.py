@@ -49,6 +49,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("data_dirs", T.ArrayType(T.StringType())),
     T.StructField("schema_json", T.StringType()),
     T.StructField("comment", T.StringType()),
+    T.StructField("stream_id", T.StringType()),
 ])
 
 # Data folders written by this process, the only ones ``vacuum`` may remove.
@@ -77,6 +78,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._log: list[dict] = self._load_history()
+        self.stream_id: str | None = None
 
     # ------------------------------------------------------------ history
     @property
@@ -131,8 +133,19 @@ class VersionedTable:
         return T.StructType.fromJson(json.loads(self.entry()["schema_json"]))
 
     def batch_written(self, batch_id: int) -> bool:
-        """Whether a streaming micro-batch with this id is already committed."""
-        return any(e["batch_id"] == batch_id for e in self._log)
+        """Whether the stream that feeds the table has already committed this micro-batch.
+
+        Batch ids start again with every new checkpoint, so they count only
+        together with the id of the stream.
+        """
+        return any(e["batch_id"] == batch_id and e["stream_id"] == self.stream_id
+                   for e in self._log)
+
+    def fed_by(self, checkpoint: str) -> "VersionedTable":
+        """Commit the next micro-batches under the id of the stream with this checkpoint."""
+        stored = self.spark.read.text(f"{checkpoint}/metadata").first()[0]
+        self.stream_id = json.loads(stored)["id"]
+        return self
 
     # ------------------------------------------------------------ reads
     def read(self, version: int | None = None) -> DataFrame:
@@ -169,6 +182,7 @@ class VersionedTable:
             "schema_json": schema.json(),
             "comment": comment if comment is not None else (
                 self._log[-1]["comment"] if self._log else None),
+            "stream_id": self.stream_id if batch_id is not None else None,
         }
         frame = self.spark.createDataFrame([tuple(row[f.name] for f in HISTORY_SCHEMA.fields)],
                                            HISTORY_SCHEMA)

@@ -77,3 +77,18 @@ def test_medallion_gold_equals_batch_however_files_arrive(spark, tmp_path):
     assert by_key[("c2", day0 + dt.timedelta(days=1))]["f_name"] is None
     assert by_key[("c3", None)]["books_counts"] == 5
     assert ("zz", day0 + dt.timedelta(days=3)) not in by_key
+
+
+def test_new_checkpoint_over_an_existing_table_loses_nothing(spark, tmp_path):
+    from lakeshore.streaming.tables import replace_each_trigger, run
+    from lakeshore.tables.versioned import VersionedTable
+    source, table = str(tmp_path / "in"), VersionedTable(spark, str(tmp_path / "out"))
+    for turn, total in ((1, 5), (2, 12)):
+        spark.range(5 if turn == 1 else 7).write.mode("append").parquet(source)
+        counts = spark.readStream.schema("id long").parquet(source).groupBy().count()
+        run(replace_each_trigger(counts, table, str(tmp_path / f"checkpoint-{turn}")))
+        assert table.refresh().read().first()[0] == total
+    versions = table.version
+    assert table.batch_written(0)
+    run(replace_each_trigger(counts, table, str(tmp_path / "checkpoint-2")))
+    assert table.refresh().version == versions
