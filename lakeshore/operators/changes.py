@@ -54,7 +54,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     """``MERGE INTO t USING s ON keys WHEN MATCHED AND cond THEN UPDATE SET ...
     WHEN NOT MATCHED THEN INSERT *``.
 
-    ``source`` must hold at most one row per key. ``matched_condition`` and the
+    A target row that several source rows match is an error. ``matched_condition`` and the
     values of ``matched_set`` are functions ``(t, s) -> Column`` over the
     target and source columns. The result carries ``__updated`` and
     ``__inserted`` flags for metrics.
@@ -65,8 +65,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     key columns only. NULL keys never match.
     """
     s_cols = {c: f"__s_{c}" for c in source.columns}
-    s = source.select(*[F.col(c).alias(s_cols[c]) for c in source.columns]).withColumn(
-        "__s_present", F.lit(True))
+    rest = [c for c in source.columns if c not in keys]
+    once = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("__s_rows"),
+                                     F.first(F.struct(F.lit(0), *rest)).alias("__s"))
+    s = once.select(*[F.col(k).alias(s_cols[k]) for k in keys],
+                    *[F.col("__s")[c].alias(s_cols[c]) for c in rest], "__s_rows")
     cond_join = None
     for k in keys:
         part = F.col(k) == F.col(s_cols[k])
@@ -82,8 +85,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
 
     t_side = _Side({c: c for c in target.columns})
     s_side = _Side(s_cols)
-    matched = F.col("__s_present").isNotNull()
-    do_update = matched & holds(matched_condition(t_side, s_side))
+    repeated = F.raise_error(F.lit("several source rows match one target row")).cast("boolean")
+    do_update = (F.when(F.col("__s_rows") > 1, repeated)
+                 .when(F.col("__s_rows") == 1, holds(matched_condition(t_side, s_side)))
+                 .otherwise(F.lit(False)))
     updated = joined.select(
         *[F.when(do_update, matched_set[c](t_side, s_side)).otherwise(F.col(c)).alias(c)
           if c in matched_set else F.col(c) for c in target.columns],

@@ -4,6 +4,9 @@ The schema is inferred from the files present on the first run and stored next
 to the stream's checkpoint; later runs reuse it, so the stream's schema stays
 fixed across restarts. Progress (which files were read) lives in the stream's
 checkpoint, so a restarted query reads only files it has not seen.
+
+Where upstream records may change, ``ingest_json_rescued`` keeps the values that
+the schema cannot hold in a column of their own.
 """
 
 from __future__ import annotations
@@ -57,3 +60,39 @@ def with_arrival(df: DataFrame) -> DataFrame:
     """
     return df.select("*", F.current_timestamp().alias("arrival_time"),
                      F.col("_metadata.file_path").alias("source_file"))
+
+
+def parse_with_rescue(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """JSON records in column ``value`` as ``schema``'s columns and ``rescued``.
+
+    ``rescued`` lists (field, value as text), by name, for each top-level field
+    that the schema lacks and each value that does not fit its type. A line that
+    is no JSON object is rescued whole under the name ``_corrupt_record``. Blank
+    lines are skipped. A new field inside a nested record is not seen.
+    """
+    broken = "__broken"
+    options = {"columnNameOfCorruptRecord": broken}
+
+    def parsed(fields: list[T.StructField]) -> F.Column:
+        return F.from_json("value", T.StructType([*fields, T.StructField(broken, T.StringType())]), options)
+
+    names = [f.name for f in schema.fields]
+    raw = F.from_json("value", "map<string,string>")
+    rows = lines.where(F.trim("value") != "").select("value", parsed(schema.fields).alias("r"), raw.alias("raw"))
+    # Each field is parsed by itself only in records where something did not fit.
+    unfit = F.when(F.col("r")[broken].isNotNull(), F.array_compact(F.array(*[
+        F.when(parsed([f])[broken].isNotNull(), F.lit(f.name)) for f in schema.fields]))
+    ).otherwise(F.array().cast("array<string>"))
+    rows = rows.withColumn("unfit", unfit)
+    kept = F.map_filter("raw", lambda k, v: v.isNotNull() & (
+        ~k.isin(names) | F.array_contains("unfit", k)))
+    pair = "array<struct<field:string,value:string>>"
+    rescued = F.when(F.col("raw").isNull(), F.array(F.struct(F.lit("_corrupt_record"), F.col("value")))
+                     .cast(pair)).otherwise(F.array_sort(F.map_entries(kept)).cast(pair))
+    return rows.select(*[F.col("r")[n].alias(n) for n in names], rescued.alias("rescued"))
+
+
+def ingest_json_rescued(spark: SparkSession, landing_dir: str, schema_location: str) -> DataFrame:
+    """A stream over new JSON-lines files that loses no value when fields change."""
+    schema = stored_schema(spark, landing_dir, "json", schema_location)
+    return parse_with_rescue(spark.readStream.text(landing_dir), schema)

@@ -79,10 +79,6 @@ def _observed(batches: list[dict], name: str, field: str) -> int:
     return total
 
 
-def _rows_in(table: AppendTable) -> int:
-    return int(table.history().agg(F.coalesce(F.sum("num_input_rows"), F.lit(0))).first()[0])
-
-
 def observe_rule(df: DataFrame, name: str, rule) -> DataFrame:
     """Count input and failing rows of a rule in the stream's progress reports."""
     return df.observe(name, F.count(F.lit(1)).alias("input_rows"),
@@ -241,19 +237,15 @@ class BookstorePipeline:
         self.refresh_books()
         failed = _observed(cleaned_batches, VALID_ORDER_NUMBER, "failed_records")
         now = utc_now()
-        cleaned_in = _rows_in(self.orders_cleaned)
-        cleaned_failed = int(self.orders_cleaned.history().select(
-            F.get_json_object("observed", f"$.{VALID_ORDER_NUMBER}.failed_records")
-            .cast("long").alias("f")).agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0])
-        rows = [(run_id, now, "orders_raw", None, _rows_in(self.orders_raw), None),
+        rows = [(run_id, now, "orders_raw", None, self.orders_raw.num_rows(), None),
                 (run_id, now, "customers", None, self.customers.entry()["num_rows"], None),
-                (run_id, now, "orders_cleaned", None, cleaned_in - cleaned_failed, None),
+                (run_id, now, "orders_cleaned", None, self.orders_cleaned.num_rows(), None),
                 (run_id, now, "orders_cleaned", VALID_ORDER_NUMBER, None, failed)]
         for c, table in self.country_tables.items():
             rows.append((run_id, now, f"{c.lower()}_daily_customer_books", None,
                          table.refresh().entry()["num_rows"], None))
         if self.changes_landing is not None and self.books_state.exists():
-            rows.append((run_id, now, "books_bronze", None, _rows_in(self.books_bronze), None))
+            rows.append((run_id, now, "books_bronze", None, self.books_bronze.num_rows(), None))
             rows.append((run_id, now, "author_counts_state", None,
                          self.author_counts.refresh().entry()["num_rows"], None))
         self.events.append(rows)
@@ -331,7 +323,7 @@ class SchoolPipeline:
             self.gold.create_as(gold, comment="Enrollment count and amount per country")
         now = utc_now()
         self.events.append([
-            (run_id, now, "enrollments_bronze", None, _rows_in(self.enrollments_bronze), None),
+            (run_id, now, "enrollments_bronze", None, self.enrollments_bronze.num_rows(), None),
             (run_id, now, "students", None, self.students.entry()["num_rows"], None),
             (run_id, now, "enrollments_cleaned", VALID_EMAIL, None,
              _observed(batches, VALID_EMAIL, "failed_records")),

@@ -3,9 +3,9 @@
 ``AppendTable``: a Parquet folder written by Spark's file sink. The sink's
 commit log (``_spark_metadata``) makes each micro-batch appear exactly once,
 even when a batch is retried, and batch readers and later streams read only
-committed files. After each run the query's progress reports are appended to
-``_history`` (one row per micro-batch with its input rows and the metrics
-observed in it).
+committed files. A listener gathers the progress report of every micro-batch;
+after each run they are appended to ``_history`` (one row per micro-batch with
+its input rows and the metrics observed in it).
 
 ``replace_each_trigger``: complete-mode output. The Parquet sink cannot take
 complete mode, so every micro-batch's full result is written as the next
@@ -18,15 +18,20 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from lakeshore.sources import fs
 from lakeshore.tables.versioned import VersionedTable
 
+# Reports arrive shortly after a query has ended.
+REPORT_SECONDS = 120
+
 HISTORY_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -36,15 +41,26 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def _progress_fields(p) -> tuple[int, str, int, dict]:
-    if isinstance(p, dict):
-        batch, ts, rows, obs = (p.get("batchId"), p.get("timestamp"), p.get("numInputRows"),
-                                p.get("observedMetrics") or {})
-    else:
-        batch, ts, rows, obs = p.batchId, p.timestamp, p.numInputRows, p.observedMetrics or {}
-    metrics = {name: (row.asDict() if hasattr(row, "asDict") else dict(row))
-               for name, row in obs.items()}
-    return int(batch), ts, int(rows or 0), metrics
+class _Reports(StreamingQueryListener):
+    """The progress of every micro-batch, by run.
+
+    A query itself remembers only its latest reports.
+    """
+
+    def __init__(self):
+        self.batches = defaultdict(list)
+        self.ended = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        p = event.progress
+        metrics = {name: row.asDict() for name, row in (p.observedMetrics or {}).items()}
+        self.batches[str(p.runId)].append((p.batchId, p.timestamp, p.numInputRows, metrics))
+
+    def onQueryTerminated(self, event):
+        self.ended[str(event.runId)].set()
 
 
 def _parse_ts(text: str) -> dt.datetime:
@@ -58,6 +74,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._reports: _Reports | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -69,6 +86,9 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def num_rows(self) -> int:
+        return self.read().count() if self.exists() else 0
+
     def read_stream(self) -> DataFrame:
         """The table as a stream: its rows so far, then each later batch."""
         return self.spark.readStream.schema(self.read().schema).parquet(self.path)
@@ -79,14 +99,21 @@ class AppendTable:
                   .option("checkpointLocation", self.checkpoint))
         writer = (writer.trigger(processingTime=processing_time) if processing_time
                   else writer.trigger(availableNow=available_now))
+        self._reports = _Reports()
+        self.spark.streams.addListener(self._reports)
         return writer.start(self.path)
 
     def record(self, query: StreamingQuery) -> list[dict]:
-        """Append the query's micro-batches that read rows to ``_history``."""
+        """Append the ended query's micro-batches that read rows to ``_history``.
+
+        ``query`` is the one that ``write_stream`` returned last.
+        """
         rows = []
         run_id = str(query.runId)
-        for p in query.recentProgress:
-            batch, ts, n, metrics = _progress_fields(p)
+        if not self._reports.ended[run_id].wait(REPORT_SECONDS):
+            raise TimeoutError(f"the progress reports of run {run_id} are not complete")
+        self.spark.streams.removeListener(self._reports)
+        for batch, ts, n, metrics in self._reports.batches.pop(run_id, []):
             if n == 0 and not metrics:
                 continue
             rows.append((run_id, batch, _parse_ts(ts), n, json.dumps(metrics, default=str)))

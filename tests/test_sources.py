@@ -66,4 +66,23 @@ def test_json_parsing_needs_a_schema(spark):
     row = spark.createDataFrame([(PROFILE_SAMPLE,), ('{"first_name": "x", "address": {"c',)],
                                 "profile STRING").select(
         parse_with_sample(spark, "profile").alias("p")).collect()
-    assert row[0]["p"]["address"]["city"] == "Paris" and row[1]["p"] is None
+    assert row[0]["p"]["address"]["city"] == "Porto" and row[1]["p"] is None
+
+
+def test_values_that_do_not_fit_the_schema_are_rescued(spark):
+    from pyspark.sql.types import StructType
+
+    from lakeshore.sources.ingest import parse_with_rescue
+    lines = [  # made-up records, some of them damaged on purpose
+        ('{"id":"a","n":1,"items":[{"q":2}]}', ("a", 1, [(2,)], [])),
+        ('{"id":"b","n":2.5}', ("b", None, None, [("n", "2.5")])),
+        ('{"id":"c","n":"3 pcs","z":{"x":1},"extra":true,"gone":null}',
+         ("c", None, None, [("extra", "true"), ("n", "3 pcs"), ("z", '{"x":1}')])),
+        ('{"id":"d","n":4,"items":"none"}', ("d", 4, None, [("items", "none")])),
+        ("{}", (None, None, None, [])),
+        ("not json", (None, None, None, [("_corrupt_record", "not json")])),
+    ]
+    schema = StructType.fromDDL("id string, n bigint, items array<struct<q: bigint>>")
+    got = parse_with_rescue(spark.createDataFrame([(x,) for x, _ in lines] + [(" ",)], "value string")
+                            .coalesce(1), schema).collect()
+    assert [tuple(r) for r in got] == [x for _, x in lines]

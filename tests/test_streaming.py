@@ -92,3 +92,36 @@ def test_new_checkpoint_over_an_existing_table_loses_nothing(spark, tmp_path):
     assert table.batch_written(0)
     run(replace_each_trigger(counts, table, str(tmp_path / "checkpoint-2")))
     assert table.refresh().version == versions
+
+
+def test_history_holds_every_batch_of_a_long_run(spark, tmp_path):
+    source, table = str(tmp_path / "in"), AppendTable(spark, str(tmp_path / "out"))
+    spark.range(12).repartition(6).write.parquet(source)
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(key, "2")
+    try:
+        stream = (spark.readStream.schema("id long").option("maxFilesPerTrigger", "1").parquet(source)
+                  .observe("seen", F.count(F.lit(1)).alias("n")))
+        batches = table.record(run(table.write_stream(stream)))
+    finally:
+        spark.conf.unset(key)
+    assert len(batches) == 6 and table.num_rows() == 12
+    assert tuple(table.history().agg(F.sum("num_input_rows"), F.sum(F.get_json_object(
+        "observed", "$.seen.n").cast("long"))).first()) == (12, 12)
+
+
+def test_category_sales_read_the_same_from_tables_and_streams(spark, tmp_path):
+    from lakeshore.streaming.category_sales import category_sales, run_category_sales
+    from lakeshore.tables.versioned import VersionedTable
+    books = spark.createDataFrame([("B01", "Art"), ("B02", None), ("B04", "Art")],
+                                  "book_id string, category string")
+    landing, table = str(tmp_path / "in"), VersionedTable(spark, str(tmp_path / "out"))
+    for part in (ORDERS[:5], ORDERS[5:]):
+        land(spark, part, landing)
+        stream = spark.readStream.schema(ORDER_SCHEMA).parquet(landing)
+        run(run_category_sales(spark, stream, books, table, str(tmp_path / "checkpoint")))
+    day = dt.datetime(2023, 5, 1)
+    expected = {("Art", day, 10, 100.0), (None, day, 4, 40.0), ("Art", day + dt.timedelta(days=1), 1, None)}
+    assert {tuple(r) for r in table.refresh().read().collect()} == expected
+    batch = category_sales(spark, spark.createDataFrame(ORDERS, ORDER_SCHEMA), books)
+    assert {tuple(r) for r in batch.collect()} == expected

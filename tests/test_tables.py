@@ -166,3 +166,16 @@ def test_racing_writers_cannot_both_commit(spark, tmp_path):
     fresh_view = VersionedTable(spark, path)
     assert fresh_view.version == 1
     assert sorted(r["id"] for r in fresh_view.read().collect()) == [1, 2]
+
+
+def test_merge_refuses_repeated_source_keys(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+
+    def merged(rows):
+        return changes.merge_upsert(target, spark.createDataFrame(rows, "id int, v string"), ["id"],
+                                    lambda t, s: F.lit(True), {"v": lambda t, s: s["v"]}).collect()
+
+    assert {r["id"]: r["v"] for r in merged([(1, "x"), (3, "y")])} == {1: "x", 2: "b", 3: "y"}
+    assert len(merged([(3, "x"), (3, "y")])) == 4
+    with pytest.raises(Exception, match="several source rows"):
+        merged([(1, "x"), (1, "y")])
