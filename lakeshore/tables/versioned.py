@@ -12,10 +12,10 @@ a restore lists the folders of an older version again without copying data.
 Readers read the folders of the version they ask for, so every version stays
 readable until ``vacuum`` removes folders no retained version lists.
 
-One writer per table is assumed. The history row is written with
-``errorifexists``, so two writers racing for the same version number cannot
-both commit; a failed run before its history row leaves an unlisted folder that
-``vacuum`` removes later.
+One writer per table is required. The history row is written with
+``errorifexists``, which stops most accidental second writers but is no lock. A
+run that fails before its history row leaves an unlisted folder, which no
+version reads.
 """
 
 from __future__ import annotations
@@ -371,8 +371,7 @@ class VersionedTable:
                                         "input_bytes": size}, metrics=m)
 
     def cluster_by(self, column: str, num_files: int | None = None,
-                   target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
-                   salt_buckets: int = 64) -> int:
+                   target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
         """``OPTIMIZE ... ZORDER BY column`` for one column: a range clustering.
 
         Rows are range-partitioned on ``(column, salt)`` and sorted within each
@@ -389,7 +388,7 @@ class VersionedTable:
             size = fs.total_bytes(self.spark, e["data_dirs"] or [])
             num_files = max(1, math.ceil(size / target_file_bytes))
         current = self.read()
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in current.columns]), F.lit(salt_buckets))
+        salt = F.xxhash64(*[F.col(c) for c in current.columns])
         clustered = (current.withColumn("__salt", salt)
                      .repartitionByRange(num_files, F.col(column).asc_nulls_first(), "__salt")
                      .sortWithinPartitions(F.col(column).asc_nulls_first())

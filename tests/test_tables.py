@@ -179,3 +179,11 @@ def test_merge_refuses_repeated_source_keys(spark):
     assert len(merged([(3, "x"), (3, "y")])) == 4
     with pytest.raises(Exception, match="several source rows"):
         merged([(1, "x"), (1, "y")])
+
+
+def test_clustering_spreads_one_value_over_all_files(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create_as(spark.range(4000).withColumn("k", F.lit(7)))
+    table.cluster_by("k", num_files=80)
+    assert table.data_files().count() > 70
+    assert table.read().distinct().count() == 4000
