@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import sql_functions
 from lakeshore.session import new_run_dir
 from lakeshore.sources import fs
-from lakeshore.sources.datasets import BOOK_COLUMNS, STAFF_COLUMNS, read_table
+from lakeshore.sources.datasets import BOOK_COLUMNS, STAFF_COLUMNS, read_table, table_path
 
 
 def create_schema(spark: SparkSession, prefix: str, comment: str | None = None) -> tuple[str, str]:
@@ -32,6 +32,11 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+def describe_schema(spark: SparkSession, schema: str) -> dict[str, str]:
+    """The catalog's own record of a schema: name, comment, location, owner."""
+    return {r[0]: r[1] for r in spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect()}
+
+
 def managed_external_drop(spark: SparkSession, root: str) -> DataFrame:
     """A managed and an external staff table, both dropped: only the external
     table's files survive. Returns the external files read back."""
@@ -84,16 +89,24 @@ def catalog_views(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_metadata_report(spark: SparkSession, root: str) -> DataFrame:
     """Schemas, tables, views and their columns as rows: kind, name, column,
-    type, provider, location, temporary flag and comment."""
-    schema, location = create_schema(spark, "bookstore", "Bookstore datasets")
+    type, provider, location, temporary flag and comment.
+
+    The tables are created in a session of their own whose current schema is the
+    new one, so the caller's current schema stays as it was.
+    """
+    schema, _ = create_schema(spark, "bookstore", "Bookstore datasets")
     suffix = uuid.uuid4().hex[:8]
     books = read_table(spark, root, "catalog_books").select(*BOOK_COLUMNS)
     books.createOrReplaceTempView(f"catalog_source_{suffix}")
-    spark.sql(f"CREATE TABLE {schema}.books USING parquet COMMENT 'Book catalog' "
-              f"AS SELECT * FROM catalog_source_{suffix}")
-    spark.sql(f"CREATE OR REPLACE VIEW {schema}.cheap_books COMMENT 'Books under 20' AS "
-              f"SELECT book_id, title, price FROM {schema}.books WHERE price < 20")
-    rows = [("SCHEMA", schema, None, None, None, location, False, "Bookstore datasets")]
+    own = spark.newSession()
+    own.sql(f"USE {schema}")
+    own.sql("CREATE TABLE books USING parquet COMMENT 'Book catalog' "
+            "AS SELECT * FROM parquet.`" + table_path(root, "catalog_books") + "`")
+    own.sql("CREATE OR REPLACE VIEW cheap_books COMMENT 'Books under 20' AS "
+            "SELECT book_id, title, price FROM books WHERE price < 20")
+    about = describe_schema(spark, schema)
+    rows = [("SCHEMA", about["Namespace Name"], None, None, None, about["Location"], False,
+             about["Comment"])]
     for t in spark.catalog.listTables(schema):
         if t.isTemporary:
             continue

@@ -6,9 +6,10 @@ number and a rejected write leaves the current version as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.sets import set_minus
 from lakeshore.session import new_run_dir
 from lakeshore.sources.datasets import ORDER_COLUMNS, read_table, table_path
 from lakeshore.tables.versioned import SchemaMismatchError, VersionedTable
@@ -79,3 +80,69 @@ def table_history(spark: SparkSession, root: str) -> DataFrame:
     table.overwrite(new_orders)
     table.replace(spark.read.parquet(table_path(root, "book_orders")))
     return table.history()
+
+
+def drop_outcomes(loaded: DataFrame, drop: DataFrame) -> DataFrame:
+    """The distinct rows of an order drop, each with its ``outcome``.
+
+    ``skipped``: the orders loaded so far hold the same row. ``quarantined``: the
+    row has no order id, or another row, loaded or new, has the same one.
+    ``loaded``: every other row. One grouping by all columns compares the two
+    tables; a second one by order id finds the contradictions.
+    """
+    rows = (loaded.select(*ORDER_COLUMNS, F.lit(True).alias("known"), F.lit(False).alias("dropped"))
+            .union(drop.select(*ORDER_COLUMNS, F.lit(False), F.lit(True)))
+            .groupBy(*ORDER_COLUMNS).agg(F.max("known").alias("known"), F.max("dropped").alias("dropped")))
+    contradicted = (rows.where("order_id IS NOT NULL").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select(F.col("order_id").alias("repeated_id")))
+    return (rows.where("dropped").join(contradicted, F.col("order_id") == F.col("repeated_id"), "left")
+            .select(*ORDER_COLUMNS, F.when(F.col("known"), "skipped")
+                    .when(F.col("order_id").isNull() | F.col("repeated_id").isNotNull(), "quarantined")
+                    .otherwise("loaded").alias("outcome")))
+
+
+def load_drop(orders: VersionedTable, quarantine: VersionedTable, drop: DataFrame) -> DataFrame:
+    """Append a drop's new rows to ``orders`` and its contradictions to ``quarantine``.
+
+    Loading the same drop again adds nothing to either. Returns the outcomes.
+    """
+    spark = orders.spark
+    path = f"{new_run_dir(spark, 'drop_outcomes')}/outcomes"
+    drop_outcomes(orders.read(), drop).write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    held = outcomes.where("outcome = 'quarantined'").select(*ORDER_COLUMNS)
+    quarantine.append(set_minus(held, quarantine.read()))
+    orders.append(outcomes.where("outcome = 'loaded'").select(*ORDER_COLUMNS))
+    return outcomes
+
+
+def orders_drop_load(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each row of the new drop when it was loaded into the orders.
+
+    The drop is then loaded once more, which must add nothing.
+    """
+    orders = _orders_table(spark, "orders_drop_load", read_table(spark, root, "book_orders"))
+    quarantine = VersionedTable(spark, f"{new_run_dir(spark, 'orders_drop_load')}/quarantine")
+    quarantine.create(orders.schema)
+    drop = read_table(spark, root, "new_orders")
+    outcomes = load_drop(orders, quarantine, drop)
+    load_drop(orders, quarantine, drop)
+    if orders.entry()["num_inserted_rows"] or quarantine.entry()["num_inserted_rows"]:
+        raise AssertionError("loading the same drop again added rows")
+    return outcomes
+
+
+def clustered_file_stats(spark: SparkSession, root: str, files: int = 16) -> DataFrame:
+    """The customer range and row counts of each file after clustering the orders.
+
+    Files are numbered in the order of their ranges, NULL first. A customer with
+    very many orders fills several files, whose ranges then hold this one id.
+    """
+    table = _orders_table(spark, "clustered_file_stats", read_table(spark, root, "book_orders"))
+    table.cluster_by("customer_id", max(1, min(files, table.entry()["num_rows"])))
+    in_order = Window.orderBy(F.asc_nulls_first("min_value"), F.asc_nulls_first("max_value"),
+                              F.desc("num_nulls"), "file_path")
+    return table.file_stats("customer_id").select(
+        F.row_number().over(in_order).cast("long").alias("file_no"),
+        F.col("min_value").alias("min_customer_id"), F.col("max_value").alias("max_customer_id"),
+        "num_rows", F.col("num_nulls").alias("null_rows"))

@@ -150,12 +150,15 @@ class BookstorePipeline:
         self.changes_landing = changes_landing
         self.countries = list(countries)
         w = self.workdir
-        self.orders_raw = AppendTable(spark, f"{w}/orders_raw")
+        self.orders_raw = AppendTable(spark, f"{w}/orders_raw",
+                                      "The raw books orders, ingested from orders-raw")
         self.customers = VersionedTable(spark, f"{w}/customers")
-        self.orders_cleaned = AppendTable(spark, f"{w}/orders_cleaned")
+        self.orders_cleaned = AppendTable(spark, f"{w}/orders_cleaned",
+                                          "The cleaned books orders with valid order_id")
         self.country_tables = {c: VersionedTable(spark, f"{w}/{c.lower()}_daily_customer_books")
                                for c in self.countries}
-        self.books_bronze = AppendTable(spark, f"{w}/books_bronze")
+        self.books_bronze = AppendTable(spark, f"{w}/books_bronze",
+                                        "The raw books data, ingested from CDC feed")
         self.books_state = VersionedTable(spark, f"{w}/books_state")
         self.author_counts = VersionedTable(spark, f"{w}/author_counts_state")
         self.events = EventLog(spark, f"{w}/system/events")

@@ -71,9 +71,10 @@ def _parse_ts(text: str) -> dt.datetime:
 class AppendTable:
     """An append-only Parquet table fed by a stream."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, comment: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._new_comment = comment
         self._reports: _Reports | None = None
 
     @property
@@ -86,6 +87,13 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def comment(self) -> str | None:
+        """The comment stored with the table when its first stream started."""
+        stored = f"{self.path}/_comment"
+        if not fs.exists(self.spark, stored):
+            return None
+        return self.spark.read.option("wholetext", True).text(f"{stored}/*.txt").first()[0].rstrip("\n")
+
     def num_rows(self) -> int:
         return self.read().count() if self.exists() else 0
 
@@ -99,6 +107,9 @@ class AppendTable:
                   .option("checkpointLocation", self.checkpoint))
         writer = (writer.trigger(processingTime=processing_time) if processing_time
                   else writer.trigger(availableNow=available_now))
+        if self._new_comment and not fs.exists(self.spark, f"{self.path}/_comment"):
+            (self.spark.createDataFrame([(self._new_comment,)], "comment string").coalesce(1)
+             .write.text(f"{self.path}/_comment"))
         self._reports = _Reports()
         self.spark.streams.addListener(self._reports)
         return writer.start(self.path)

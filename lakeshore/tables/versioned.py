@@ -263,6 +263,18 @@ class VersionedTable:
                             rows, parameters=parameters or {"mode": "Append"},
                             metrics={**m, "inserted": m["written"]}, batch_id=batch_id)
 
+    def insert_by_position(self, df: DataFrame) -> int:
+        """``INSERT INTO t VALUES``: columns matched by place and cast to the table's types.
+
+        A value that cannot be cast fails the insert, which then adds no version.
+        """
+        fields = self.schema.fields
+        if len(df.columns) != len(fields):
+            raise SchemaMismatchError(f"{len(df.columns)} values for {len(fields)} columns")
+        named = df.toDF(*(f"_{i}" for i in range(len(fields))))
+        return self.append(named.select(*(F.col(f"_{i}").cast(f.dataType).alias(f.name)
+                                          for i, f in enumerate(fields))))
+
     def overwrite(self, df: DataFrame, operation: str = "WRITE", batch_id: int | None = None,
                   check_schema: bool = True) -> int:
         """``INSERT OVERWRITE``: replaces all rows and keeps the schema."""

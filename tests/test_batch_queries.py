@@ -2,7 +2,8 @@
 
 import pytest
 
-from lakeshore.plans import bookstore, customers, hr, orders_tables, reference_sql, school
+from lakeshore.plans import (bookstore, catalog, customers, hr, orders_tables, reference_sql,
+                             school)
 from tests.helpers import assert_same, duck_connection
 
 BATCH = {
@@ -33,6 +34,7 @@ BATCH = {
     "orders_insert_append": orders_tables.orders_insert_append,
     "schema_enforced_overwrite": orders_tables.schema_enforced_overwrite,
     "replace_table_as_select": orders_tables.replace_table_as_select,
+    "orders_drop_load": orders_tables.orders_drop_load,
 }
 
 
@@ -41,3 +43,32 @@ BATCH = {
 def test_matches_reference_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     assert_same(BATCH[name](spark, root), duck_connection(root), reference_sql(name))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_clustered_files_cut_the_sorted_customers(spark, request, which):
+    root = request.getfixturevalue(which)
+    files = orders_tables.clustered_file_stats(spark, root).orderBy("file_no").collect()
+    ids = sorted((r[0] for r in spark.read.parquet(f"{root}/book_orders.parquet")
+                  .select("customer_id").collect()), key=lambda c: (c is not None, c or ""))
+    assert len(files) == min(16, len(ids))
+    at = 0
+    for number, file in enumerate(files, 1):
+        part = ids[at:at + file.num_rows]
+        known = [c for c in part if c is not None]
+        assert tuple(file) == (number, min(known, default=None), max(known, default=None),
+                               len(part), len(part) - len(known))
+        assert 0 < len(part) <= -(-2 * len(ids) // len(files))
+        at += file.num_rows
+    assert at == len(ids)
+
+
+def test_metadata_report_asks_the_catalog(spark, sf001):
+    before = spark.catalog.currentDatabase()
+    rows = catalog.catalog_metadata_report(spark, sf001).collect()
+    schema = next(r for r in rows if r.object_kind == "SCHEMA")
+    assert schema.comment == "Bookstore datasets" and schema.object_name in schema.location
+    books = {r.column_name: r.data_type for r in rows if r.object_name == f"{schema.object_name}.books"}
+    assert books == {"book_id": "string", "title": "string", "author": "string",
+                     "category": "string", "price": "double"}
+    assert spark.catalog.currentDatabase() == before

@@ -9,7 +9,7 @@ from lakeshore.plans.bookstore import daily_books, silver_orders
 from lakeshore.sources.datasets import ORDER_SCHEMA
 from lakeshore.sources.ingest import ingest_stream, with_arrival
 from lakeshore.streaming.medallion import OrdersMedallion
-from lakeshore.streaming.tables import AppendTable, run
+from lakeshore.streaming.tables import AppendTable, append_run, run
 from tests.helpers import multiset
 
 DAY = 86400
@@ -125,3 +125,12 @@ def test_category_sales_read_the_same_from_tables_and_streams(spark, tmp_path):
     assert {tuple(r) for r in table.refresh().read().collect()} == expected
     batch = category_sales(spark, spark.createDataFrame(ORDERS, ORDER_SCHEMA), books)
     assert {tuple(r) for r in batch.collect()} == expected
+
+
+def test_append_table_keeps_its_comment(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.range(3).write.parquet(source)
+    table = AppendTable(spark, str(tmp_path / "t"), "Numbers, as landed")
+    append_run(table, spark.readStream.schema("id LONG").parquet(source))
+    again = AppendTable(spark, table.path)
+    assert again.comment() == "Numbers, as landed" and again.num_rows() == 3

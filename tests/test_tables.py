@@ -187,3 +187,15 @@ def test_clustering_spreads_one_value_over_all_files(spark, tmp_path):
     table.cluster_by("k", num_files=80)
     assert table.data_files().count() > 70
     assert table.read().distinct().count() == 4000
+
+
+def test_insert_by_position_casts_or_refuses(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create(spark.createDataFrame([], "id INT, price DOUBLE").schema)
+    table.insert_by_position(spark.createDataFrame([("7", "1.5")], "price STRING, id STRING"))
+    assert [tuple(r) for r in table.read().collect()] == [(7, 1.5)]
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        table.insert_by_position(spark.createDataFrame([("x", "1.5")], "a STRING, b STRING"))
+    with pytest.raises(SchemaMismatchError):
+        table.insert_by_position(spark.createDataFrame([("7",)], "a STRING"))
+    assert table.refresh().version == 1
