@@ -12,10 +12,10 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import as_bytes, word_bounds
+from lakeshore.llm.common import as_bytes, stored, word_bounds
 from lakeshore.llm.source_mixing import WORD
 
 
@@ -50,46 +50,75 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int, per_source
     return out
 
 
+def consecutive_shards(places: DataFrame, rows: int) -> DataFrame:
+    """(at, shard) for each value of ``place``: ranges of places with about ``rows`` rows each.
+
+    Counts are added up within stretches of places, and the stretches' sums once more.
+    """
+    counted = places.groupBy("place").agg(F.count(F.lit(1)).alias("n")).select(
+        "place", "n", F.floor(F.col("place") / 10000).alias("stretch"))
+    counted = stored(counted, "places")
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy("stretch").agg(F.sum("n").alias("sum")).select(
+        "stretch", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    return stored(counted.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0)))
+                  .join(before, "stretch")
+                  .select(F.col("place").alias("at"),
+                          F.floor((F.col("before") + F.col("inside")) / rows).alias("shard")), "shards")
+
+
 def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int = 3,
                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   cluster_col: str | None = None, with_text: bool = False,
-                   shard_rows: int = 4000) -> DataFrame:
+                   cluster_col: str | None = None, place_col: str | None = None,
+                   with_text: bool = False, shard_rows: int = 4000) -> DataFrame:
     """One row for each piece of a document and its place in a sequence.
 
     Columns: ``sequence_id``, ``offset`` and ``n_words`` in the sequence, the id,
     ``source``, ``first_word`` in the document and, on request, the piece's
     ``text``. Sequences hold ``capacity`` words. Longer documents are cut into
     full pieces and a rest; nothing is dropped but texts without words. Without
-    ``cluster_col`` documents with equal texts are a cluster. Documents are dealt
-    by hash into shards of about ``shard_rows``, packed independently.
+    ``cluster_col`` documents with equal texts are a cluster. Shards of about
+    ``shard_rows`` documents are packed independently. With ``place_col``, whole
+    numbers from 0, shards are consecutive ranges of places and ``sequence_id``
+    rises with them; otherwise documents are dealt into shards by hash.
     """
     text = F.col(f"`{text_col}`")
     cluster = F.xxhash64(text) if cluster_col is None else F.xxhash64(F.col(f"`{cluster_col}`"))
     sized = documents.select(
         F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{source_col}`").cast("string").alias("source"),
         cluster.alias("cluster"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
+        (F.lit(0) if place_col is None else F.col(f"`{place_col}`")).cast("long").alias("place"),
         *([text.alias("text")] if with_text else [])).where("words > 0")
-    shards = max(1, -(-documents.count() // shard_rows))
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64("id", "cluster"), F.lit(shards)))
+    if place_col is None:
+        shards = max(1, -(-documents.count() // shard_rows))
+        sized = sized.withColumn("shard", F.pmod(F.xxhash64("id", "cluster"), F.lit(shards)))
+    else:
+        ranges = consecutive_shards(sized.select("place"), shard_rows)
+        sized = sized.join(ranges, F.col("place") == F.col("at")).drop("at")
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["words", "id", "cluster"], ascending=[False, True, True])
         texts = rows["text"] if with_text else [None] * len(rows)
-        out, pieces = [], []
-        for doc, source, cluster, words, text in zip(rows["id"], rows["source"], rows["cluster"],
-                                                     rows["words"], texts):
+        out, pieces, places = [], [], []
+        for doc, source, cluster, words, place, text in zip(rows["id"], rows["source"], rows["cluster"],
+                                                            rows["words"], rows["place"], texts):
             data = text.encode() if with_text else b""
             starts, ends = word_bounds(as_bytes(data))
             for first in range(0, words, capacity):
                 n = min(capacity, words - first)
                 pieces.append((n, source, cluster))
+                places.append(place)
                 out.append((doc, source, first, n, *([data[starts[first]:ends[first + n - 1]].decode()]
                                                      if with_text else [])))
         shard = int(rows["shard"].iloc[0])
-        return pd.DataFrame([(shard << 32 | b, offset, n, None if pd.isna(doc) else int(doc), source,
+        bins = best_fit(pieces, capacity, per_source)
+        number = (pd.Series(places).groupby([b for b, _ in bins]).mean().rank(method="first")
+                  .astype(int) - 1).tolist()
+        return pd.DataFrame([(shard << 32 | number[b], offset, n, None if pd.isna(doc) else int(doc), source,
                               first, *text)
                              for (b, offset), (doc, source, first, n, *text)
-                             in zip(best_fit(pieces, capacity, per_source), out)], columns=names).astype(
+                             in zip(bins, out)], columns=names).astype(
                                  {id_col: "Int64"})
 
     names = ["sequence_id", "offset", "n_words", id_col, "source", "first_word"] + ["text"] * with_text

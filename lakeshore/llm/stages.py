@@ -62,5 +62,10 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the texts into sequences of equal length."""
-    return pack_documents(docs, with_text=True)
+    """Pack the texts into sequences of equal length, numbered in the order of the mixture.
+
+    Stored rows have no order, so each document's place in the mixture is worked out here.
+    """
+    place = unused(docs, "place")
+    placed = mix_sources(docs).select("row.*", F.col("mix.slot").alias(place))
+    return pack_documents(placed, place_col=place, with_text=True)

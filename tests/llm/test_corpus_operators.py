@@ -188,3 +188,14 @@ def test_stages_keep_the_columns(spark, docs, none):
         left = stage(spark, left, "")
         assert left.columns == docs.columns and 0 < left.count() <= most
     assert stages.packed(spark, left, "").count() > 0
+
+
+def test_sequences_follow_the_mixture(spark):
+    rows = [(i, prose(i, 40), "aa", "large" if i % 9 else "small") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    slots = {r.doc_id: r.slot for r in mix_sources(docs).select("row.doc_id", "mix.slot").collect()}
+    packed = stages.packed(spark, docs, "").select("sequence_id", "doc_id", "source").collect()
+    assert {r.doc_id for r in packed} == set(slots)
+    shards = [shard for _, shard in sorted((slots[r.doc_id], r.sequence_id >> 32) for r in packed)]
+    assert shards == sorted(shards) and len(set(shards)) > 1
+    assert {r.source for r in packed if r.sequence_id >> 32 == shards[-1]} == {"large"}
