@@ -2,8 +2,9 @@
 
 Candidates are found by pattern in every text. Their values are then counted
 over the whole corpus: one that many owners hold is a copied example, one that a
-single owner holds looks live. Long random strings without any keyword are
-reported only if they look live.
+single owner holds looks live however often it occurs. What a few owners hold is
+judged by how much of their repositories it has spread to. Long random strings
+without any keyword are reported only if they look live.
 """
 
 from __future__ import annotations
@@ -61,14 +62,16 @@ def _scan(texts):
 
 def scan_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  owner_col: str = "source", repository_col: str = "doc_id",
-                 max_owners: int = 2, max_repositories: int = 20) -> DataFrame:
+                 max_owners: int = 2, max_spread: float = 0.1) -> DataFrame:
     """One row per document with the secrets in its whole text.
 
-    A value looks live if at most ``max_owners`` owners and ``max_repositories``
-    repositories hold it. Columns: the id, ``n_assign``, ``n_access``, ``n_hex``,
-    ``base_sha256`` (of these three kinds' spans), ``spans`` (all spans as
-    ``kind:start:end``), ``n_live``, ``copied`` (the starts of copied examples)
-    and ``text_key`` (a hash of the text, which with the id finds the row again).
+    A value of a single owner looks live. One of up to ``max_owners`` owners does
+    unless, beside one repository for each of them, it is in more than the share
+    ``max_spread`` of their other repositories. Columns: the id, ``n_assign``,
+    ``n_access``, ``n_hex``, ``base_sha256`` (of these three kinds' spans), ``spans``
+    (all spans as ``kind:start:end``), ``n_live``, ``copied`` (the starts of copied
+    examples) and ``text_key`` (a hash of the text, which with the id finds the row
+    again).
     Null and empty texts have no spans. Null owners count as one owner. Repeated
     rows are reported each.
     """
@@ -82,9 +85,13 @@ def scan_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
                                             "value: binary>>", _scan), "secrets")
     each = scanned.select("row", "owner", "repo", F.explode("found").alias("f")).select(
         "row", "owner", "repo", "f.*")
-    uses = stored(each.groupBy("value").agg(F.count_distinct("owner").alias("owners"),
-                                            F.count_distinct("repo").alias("repos")), "uses")
-    live = (F.col("owners") <= max_owners) & (F.col("repos") <= max_repositories)
+    sizes = scanned.groupBy(F.col("owner").alias("of")).agg(F.count_distinct("repo").alias("all_repos"))
+    holders = each.groupBy("value", "owner").agg(F.count_distinct("repo").alias("repos"))
+    uses = stored(holders.join(sizes, F.col("owner") == F.col("of")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("owners"), F.sum("repos").alias("repos"),
+        F.sum("all_repos").alias("all_repos")), "uses")
+    live = (F.col("owners") == 1) | ((F.col("owners") <= max_owners) & (
+        F.col("repos") - F.col("owners") <= max_spread * (F.col("all_repos") - F.col("owners"))))
     judged = (each.join(uses, "value").withColumn("live", live).where("kind < 3 or live")
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "live")))
                                   .alias("s")))

@@ -91,6 +91,18 @@ def test_secrets(spark, none):
     assert scan_secrets(none).count() == 0
 
 
+def test_secrets_are_judged_by_their_owners(spark):
+    """All credentials here are made up for the test."""
+    one, rare, common = ("Ab1Cd2Ef3Gh4" + x * 24 for x in "xyz")
+    rows = [(i, f"{i} {one}", "a") for i in range(60)]
+    rows += [(100 + i, f"{i} {common}" + f" {rare}" * (i % 20 == 0), "bc"[i % 2]) for i in range(60)]
+    rows += [(200 + i, f"{i} {rare}" if i == 1 else "plain", "bc"[i % 2]) for i in range(60)]
+    found = {r.doc_id: r for r in scan_secrets(spark.createDataFrame(
+        rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[i].n_live == 1 and found[i].spans.startswith("random:") for i in range(60))
+    assert found[100].n_live == found[201].n_live == 1 and found[101].spans == ""
+
+
 def test_every_source_stays_within_one_block():
     parts, blocks = [7, 2, 1, 10], [63, 40, 2, 17]
     order = order_of_blocks(parts, blocks)
