@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm import (language_id, licence_scan, near_duplicates, passage_dedup, perplexity_rules,
                            quality_classifier, secret_scan, sequence_packing, source_mixing,
                            vector_search)
-from lakeshore.llm.common import remainder
+from lakeshore.llm.common import remainder, stored
 from lakeshore.sources.datasets import read_table
 
 
@@ -29,8 +29,12 @@ def document_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The place of every document's pieces in training sequences."""
-    return sequence_packing.pack_documents(read_table(spark, root, "documents"))
+    """The place of every document's pieces in training sequences, near duplicates kept apart."""
+    docs = read_table(spark, root, "documents")
+    groups = (near_duplicates.near_duplicates(docs).where("doc_id is not null")
+              .groupBy(F.col("doc_id").alias("of")).agg(F.first("component_id").alias("component_id")))
+    grouped = docs.join(stored(groups, "groups"), F.col("doc_id") == F.col("of"), "left").drop("of")
+    return sequence_packing.pack_documents(grouped, cluster_col="component_id")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

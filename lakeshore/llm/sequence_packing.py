@@ -77,14 +77,17 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int =
     Columns: ``sequence_id``, ``offset`` and ``n_words`` in the sequence, the id,
     ``source``, ``first_word`` in the document and, on request, the piece's
     ``text``. Sequences hold ``capacity`` words. Longer documents are cut into
-    full pieces and a rest; nothing is dropped but texts without words. Without
-    ``cluster_col`` documents with equal texts are a cluster. Shards of about
+    full pieces and a rest; nothing is dropped but texts without words. Where
+    ``cluster_col`` is null or not given, equal texts are a cluster. Shards of about
     ``shard_rows`` documents are packed independently. With ``place_col``, whole
     numbers from 0, shards are consecutive ranges of places and ``sequence_id``
     rises with them; otherwise documents are dealt into shards by hash.
     """
     text = F.col(f"`{text_col}`")
-    cluster = F.xxhash64(text) if cluster_col is None else F.xxhash64(F.col(f"`{cluster_col}`"))
+    cluster = F.xxhash64(text)
+    if cluster_col is not None:
+        given = F.col(f"`{cluster_col}`")
+        cluster = F.when(given.isNull(), cluster).otherwise(F.xxhash64(given))
     sized = documents.select(
         F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{source_col}`").cast("string").alias("source"),
         cluster.alias("cluster"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.llm import stages
+from lakeshore.llm import queries, stages
 from lakeshore.llm.components import components
 from lakeshore.llm.language_id import identify_languages, learn_languages
 from lakeshore.llm.licence_scan import scan_licences
@@ -211,3 +211,11 @@ def test_sequences_follow_the_mixture(spark):
     shards = [shard for _, shard in sorted((slots[r.doc_id], r.sequence_id >> 32) for r in packed)]
     assert shards == sorted(shards) and len(set(shards)) > 1
     assert {r.source for r in packed if r.sequence_id >> 32 == shards[-1]} == {"large"}
+
+
+def test_near_duplicates_are_packed_apart(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = queries.packed_sequences(spark, str(tmp_path)).collect()
+    of = {i: {r.sequence_id for r in packed if r.doc_id == i} for i in (1, 2, 3, 7, 8)}
+    assert len(of[1] | of[2] | of[3]) == 3 and not of[7] & of[8]
+    assert len([r for r in packed if r.doc_id == 10]) == 2 and any(r.doc_id is None for r in packed)
