@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import (language_id, licence_scan, near_duplicates, passage_dedup, perplexity_rules,
-                           quality_classifier, secret_scan, sequence_packing, source_mixing,
-                           vector_search)
+from lakeshore.llm import (embedding_dedup, embedding_whitening, language_id, licence_scan, near_duplicates,
+                           passage_dedup, perplexity_rules, quality_classifier, secret_scan, sequence_packing,
+                           source_mixing, vector_search)
 from lakeshore.llm.common import remainder, stored
 from lakeshore.sources.datasets import read_table
 
@@ -76,3 +76,14 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur more than once."""
     return passage_dedup.remove_repeated_passages(read_table(spark, root, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near duplicates of every vector among those of its label."""
+    return embedding_dedup.embedding_duplicates(read_table(spark, root, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 widest uncorrelated components of every vector."""
+    white = embedding_whitening.whiten_embeddings(read_table(spark, root, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
