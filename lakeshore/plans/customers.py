@@ -25,11 +25,10 @@ def latest_customer_updates(updates: DataFrame) -> DataFrame:
 
 def merge_customer_updates(table: VersionedTable, updates: DataFrame) -> int:
     """Upsert ``updates`` into the customer ``table``; returns the new version."""
-    merged = changes.merge_upsert(
-        table.read(), latest_customer_updates(updates), ["customer_id"],
+    return table.upsert(
+        latest_customer_updates(updates), ["customer_id"],
         matched_condition=lambda t, s: t["email"].isNull() & s["email"].isNotNull(),
         matched_set={"email": lambda t, s: s["email"], "updated": lambda t, s: s["updated"]})
-    return table.merge(merged)
 
 
 def _customer_table(spark: SparkSession, root: str, name: str) -> VersionedTable:

@@ -34,7 +34,7 @@ def record_grants(table: VersionedTable, requests: DataFrame) -> int:
     again appends nothing."""
     if not table.exists():
         table.create(ENTITLEMENT_SCHEMA)
-    new = merge_insert_only(table.read(), entitlements(requests), ENTITLEMENT_KEYS)
+    new = merge_insert_only(table.read(), entitlements(requests), ENTITLEMENT_KEYS, null_safe=True)
     return table.append(new, operation="GRANT")
 
 

@@ -32,12 +32,28 @@ BOOK_SCHEMA = T.StructType([
 
 BOOK_COLUMNS = [f.name for f in BOOK_SCHEMA.fields]
 
+# The book change feed as it lands: text, whatever a field means.
+BOOK_CHANGE_SCHEMA = T.StructType([T.StructField(n, T.StringType())
+                                   for n in (*BOOK_COLUMNS, "row_status", "row_time")])
+
 CUSTOMER_COLUMNS = ["customer_id", "email", "profile", "updated"]
 
 STAFF_COLUMNS = ["id", "name", "salary", "city"]
 
-ENROLLMENT_COLUMNS = ["enroll_id", "enroll_timestamp", "student_id", "quantity",
-                      "total", "courses"]
+ENROLLMENT_SCHEMA = T.StructType([
+    T.StructField("enroll_id", T.StringType()),
+    T.StructField("enroll_timestamp", T.LongType()),
+    T.StructField("student_id", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("courses", T.ArrayType(T.StructType([
+        T.StructField("course_id", T.StringType()),
+        T.StructField("discount_percent", T.LongType()),
+        T.StructField("subtotal", T.DoubleType()),
+    ]))),
+])
+
+ENROLLMENT_COLUMNS = [f.name for f in ENROLLMENT_SCHEMA.fields]
 
 
 def table_path(root: str, name: str) -> str:

@@ -50,6 +50,14 @@ def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     return out
 
 
+def list_files(spark: SparkSession, path: str) -> list[FileEntry]:
+    """All files below a folder, hidden names left out."""
+    found = []
+    for entry in list_dir(spark, path):
+        found += list_files(spark, entry.path) if entry.is_dir else [entry]
+    return found
+
+
 def total_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Bytes stored under the given folders."""
     total = 0
@@ -68,6 +76,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Remove one folder the caller created itself."""
+    """Remove one folder or file the caller created itself."""
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, True))

@@ -25,11 +25,14 @@ def _schema_file(schema_location: str) -> str:
 
 
 def stored_schema(spark: SparkSession, landing_dir: str, fmt: str, schema_location: str,
-                  infer_types: bool = True, options: dict | None = None) -> T.StructType:
+                  infer_types: bool = True, options: dict | None = None,
+                  declared: T.StructType | None = None) -> T.StructType:
     """The stream's stored schema, inferred from the landing folder on first use.
 
     ``infer_types=False`` reads every JSON primitive as a string (no type
-    inference). Inference needs at least one landed file.
+    inference). Inference needs at least one landed file. ``declared`` names
+    columns that the feed is known to have, with their types, whether or not the
+    first files fill them.
     """
     path = _schema_file(schema_location)
     if fs.exists(spark, path):
@@ -39,15 +42,19 @@ def stored_schema(spark: SparkSession, landing_dir: str, fmt: str, schema_locati
     if fmt == "json" and not infer_types:
         reader = reader.option("primitivesAsString", "true")
     schema = reader.load(landing_dir).schema
+    if declared is not None:
+        names = set(declared.names)
+        schema = T.StructType([*declared.fields, *(f for f in schema.fields if f.name not in names)])
     spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode(
         "errorifexists").text(path)
     return schema
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, fmt: str, schema_location: str,
-                  infer_types: bool = True, options: dict | None = None) -> DataFrame:
+                  infer_types: bool = True, options: dict | None = None,
+                  declared: T.StructType | None = None) -> DataFrame:
     """A streaming DataFrame over new files of ``landing_dir`` with the stored schema."""
-    schema = stored_schema(spark, landing_dir, fmt, schema_location, infer_types, options)
+    schema = stored_schema(spark, landing_dir, fmt, schema_location, infer_types, options, declared)
     reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
     return reader.load(landing_dir)
 
@@ -92,7 +99,8 @@ def parse_with_rescue(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[F.col("r")[n].alias(n) for n in names], rescued.alias("rescued"))
 
 
-def ingest_json_rescued(spark: SparkSession, landing_dir: str, schema_location: str) -> DataFrame:
+def ingest_json_rescued(spark: SparkSession, landing_dir: str, schema_location: str,
+                        declared: T.StructType | None = None) -> DataFrame:
     """A stream over new JSON-lines files that loses no value when fields change."""
-    schema = stored_schema(spark, landing_dir, "json", schema_location)
+    schema = stored_schema(spark, landing_dir, "json", schema_location, declared=declared)
     return parse_with_rescue(spark.readStream.text(landing_dir), schema)

@@ -27,12 +27,15 @@ from lakeshore.functions import profile
 from lakeshore.functions.dates import timestamp_day_start
 from lakeshore.functions.measures import exact_sum
 from lakeshore.operators import cdc
+from lakeshore.operators.history import apply_to_history, versions
 from lakeshore.operators.quality import keep_valid, violates
 from lakeshore.plans.bookstore import cleaned_orders
 from lakeshore.sources import fs
-from lakeshore.sources.datasets import BOOK_COLUMNS, BOOK_SCHEMA, ORDER_COLUMNS
+from lakeshore.sources.datasets import (BOOK_CHANGE_SCHEMA, BOOK_COLUMNS, BOOK_SCHEMA, ENROLLMENT_SCHEMA,
+                                        ORDER_COLUMNS, ORDER_SCHEMA)
 from lakeshore.sources.files import read_json
-from lakeshore.sources.ingest import ingest_stream
+from lakeshore.sources.ingest import ingest_json_rescued, ingest_stream
+from lakeshore.streaming.keyed import apply_by_key, store_counts
 from lakeshore.streaming.tables import AppendTable, run
 from lakeshore.tables.versioned import VersionedTable
 
@@ -103,28 +106,19 @@ def book_changes(batch: DataFrame) -> DataFrame:
 
 
 def apply_book_changes(state: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch of raw book changes to the CDC state; a committed batch id is skipped."""
-    state.refresh()
-    if state.batch_written(batch_id):
-        return
-    changes = book_changes(batch)
-    if state.exists():
-        new_state = cdc.apply_changes(state.read(), changes, ["book_id"], "row_time")
-        state.overwrite(new_state, operation="APPLY CHANGES", batch_id=batch_id,
-                        check_schema=False)
-    else:
-        state.create_as(cdc.apply_changes(None, changes, ["book_id"], "row_time"),
-                        operation="APPLY CHANGES", batch_id=batch_id)
+    """Apply one batch of raw book changes to the current state of the books."""
+    apply_by_key(state, book_changes(batch), ["book_id"],
+                 lambda rows, changes: cdc.apply_changes(rows, changes, ["book_id"], "row_time"), batch_id)
 
 
-def current_books(state: VersionedTable) -> DataFrame:
-    return cdc.current_rows(state.read(), "row_time").select(*BOOK_COLUMNS)
+def apply_to_book_versions(history: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Apply one batch of raw book changes to the history of all past states."""
+    apply_by_key(history, book_changes(batch), ["book_id"],
+                 lambda rows, changes: apply_to_history(rows, changes, ["book_id"], "row_time"), batch_id)
 
 
-def author_counts(books: DataFrame) -> DataFrame:
-    """Current books per author, stamped with the refresh time."""
-    return (books.groupBy("author").agg(F.count(F.lit(1)).alias("books_count"))
-            .select("author", "books_count", F.current_timestamp().alias("updated_time")))
+def current_books(state: VersionedTable) -> DataFrame:
+    return cdc.current_rows(state.read(), "row_time").select(*BOOK_COLUMNS)
 
 
 def sales_items(cleaned: DataFrame, books: DataFrame) -> DataFrame:
@@ -160,14 +154,16 @@ class BookstorePipeline:
         self.books_bronze = AppendTable(spark, f"{w}/books_bronze",
                                         "The raw books data, ingested from CDC feed")
         self.books_state = VersionedTable(spark, f"{w}/books_state")
+        self.books_history = VersionedTable(spark, f"{w}/books_history")
         self.author_counts = VersionedTable(spark, f"{w}/author_counts_state")
+        self.author_changes = VersionedTable(spark, f"{w}/author_counts_changes")
         self.events = EventLog(spark, f"{w}/system/events")
 
     # ---------------------------------------------------------------- datasets
     def refresh_orders_raw(self) -> list[dict]:
-        """Streaming table: new order JSON files, column types inferred once."""
-        stream = ingest_stream(self.spark, self.orders_landing, "json",
-                               f"{self.workdir}/_schemas/orders_raw")
+        """Streaming table: new order JSON files; values that fit no column are kept aside."""
+        stream = ingest_json_rescued(self.spark, self.orders_landing,
+                                     f"{self.workdir}/_schemas/orders_raw", ORDER_SCHEMA)
         return self.orders_raw.record(run(self.orders_raw.write_stream(stream)))
 
     def refresh_customers(self) -> int:
@@ -207,28 +203,36 @@ class BookstorePipeline:
         finally:
             daily.unpersist()
 
-    def refresh_books(self) -> None:
-        """Book changes: bronze as text, then CDC state, then author counts."""
-        if self.changes_landing is None:
-            return
+    def refresh_books_bronze(self) -> None:
+        """Streaming table: new book change files, every value as text."""
         stream = ingest_stream(self.spark, self.changes_landing, "json",
-                               f"{self.workdir}/_schemas/books_bronze", infer_types=False)
+                               f"{self.workdir}/_schemas/books_bronze", infer_types=False,
+                               declared=BOOK_CHANGE_SCHEMA)
         self.books_bronze.record(run(self.books_bronze.write_stream(stream)))
-        state = self.books_state
-        checkpoint = f"{self.workdir}/_checkpoints/books_silver"
+
+    def _apply_changes(self, table: VersionedTable, apply, name: str) -> None:
+        checkpoint = f"{self.workdir}/_checkpoints/{name}"
         query = (self.books_bronze.read_stream().writeStream
-                 .foreachBatch(lambda batch, batch_id: apply_book_changes(
-                     state.fed_by(checkpoint), batch, batch_id))
+                 .foreachBatch(lambda batch, batch_id: apply(table.fed_by(checkpoint), batch, batch_id))
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         run(query)
-        state.refresh()
-        if state.exists():
-            counts = author_counts(current_books(state))
-            if self.author_counts.exists():
-                self.author_counts.overwrite(counts, check_schema=False)
-            else:
-                self.author_counts.create_as(counts, comment="Current books per author")
+        table.refresh()
+
+    def refresh_books(self) -> None:
+        """Book changes: bronze as text, then their current state, then counts per author."""
+        if self.changes_landing is None:
+            return
+        self.refresh_books_bronze()
+        self._apply_changes(self.books_state, apply_book_changes, "books_silver")
+        if self.books_state.exists():
+            store_counts(self.books_state, self.author_counts, self.author_changes, "author",
+                         "books_count", ~F.col(cdc.DELETED))
+
+    def refresh_book_versions(self) -> None:
+        """Book changes: bronze as text, then every past state with its time."""
+        self.refresh_books_bronze()
+        self._apply_changes(self.books_history, apply_to_book_versions, "books_history")
 
     def refresh(self) -> str:
         """One pipeline update over all datasets; returns its run id."""
@@ -267,6 +271,10 @@ class BookstorePipeline:
     def books_silver(self) -> DataFrame:
         return current_books(self.books_state.refresh())
 
+    def book_versions(self) -> DataFrame:
+        """Every state of every book, with the time for which it held."""
+        return versions(self.books_history.refresh().read()).select(*BOOK_COLUMNS, "valid_from", "valid_to")
+
     def books_sales(self, view_name: str | None = None) -> DataFrame:
         """Sold items of cleaned orders with current book titles, as an unstored view."""
         view = sales_items(self.orders_cleaned.read(), self.books_silver())
@@ -306,8 +314,8 @@ class SchoolPipeline:
 
     def refresh(self) -> str:
         run_id = uuid.uuid4().hex
-        stream = ingest_stream(self.spark, self.enrollments_landing, "json",
-                               f"{self.workdir}/_schemas/enrollments")
+        stream = ingest_json_rescued(self.spark, self.enrollments_landing,
+                                     f"{self.workdir}/_schemas/enrollments", ENROLLMENT_SCHEMA)
         self.enrollments_bronze.record(run(self.enrollments_bronze.write_stream(stream)))
         students = read_json(self.spark, self.students_dir)
         if self.students.exists():

@@ -5,12 +5,13 @@ Layout under the table folder::
     data/v00000003-1a2b3c/part-*.parquet   one folder per written batch
     _history/v00000003/part-*.parquet      one row per version
 
-A version is the list of data folders it reads (``data_dirs``). Appends add a
-folder to the previous list, so they cost only the new rows; rewrites (update,
-delete, merge, compaction, clustering) write one new folder and list only it;
-a restore lists the folders of an older version again without copying data.
-Readers read the folders of the version they ask for, so every version stays
-readable until ``vacuum`` removes folders no retained version lists.
+A version is the list of folders and single files it reads (``data_paths``).
+Appends add a folder, so they cost only the new rows. Updates, deletes and merges
+find the files that hold matching rows, write those anew and list all others
+again. A table may be kept in parts (a folder each), so that a batch replaces the
+parts it touches. Compaction rewrites small files alone. A restore lists the paths
+of an older version again without copying data. Every version stays readable until
+``vacuum`` removes what no retained version lists.
 
 One writer per table is required. The history row is written with
 ``errorifexists``, which stops most accidental second writers but is no lock. A
@@ -23,7 +24,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,7 @@ from pyspark.sql import types as T
 
 from lakeshore.operators import changes
 from lakeshore.sources import fs
+from lakeshore.sources.schemas import merge_schemas, under_schema
 
 DEFAULT_RETENTION_HOURS = 168
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -46,12 +50,16 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("num_inserted_rows", T.LongType()),
     T.StructField("num_deleted_rows", T.LongType()),
     T.StructField("batch_id", T.LongType()),
-    T.StructField("data_dirs", T.ArrayType(T.StringType())),
+    T.StructField("data_paths", T.ArrayType(T.StringType())),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("schema_versions", T.ArrayType(T.LongType())),
     T.StructField("comment", T.StringType()),
     T.StructField("stream_id", T.StringType()),
 ])
 
+# Columns of located rows: their file and their number in it.
+FILE, ROW = "__file", "__row"
+
 # Data folders written by this process, the only ones ``vacuum`` may remove.
 _WRITTEN_HERE: set[str] = set()
 
@@ -64,6 +72,11 @@ class RetentionTooShortError(ValueError):
     """A vacuum retention below the safety minimum without an explicit override."""
 
 
+def _inside(path: str) -> str:
+    """A path below the table's ``data`` folder, however its file system is spelled."""
+    return path[path.rindex("/data/") + 6:]
+
+
 def _same_columns(a: T.StructType, b: T.StructType) -> bool:
     def strip(dt_: T.DataType) -> str:
         return dt_.simpleString()
@@ -77,34 +90,44 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._log: list[dict] = self._load_history()
         self.stream_id: str | None = None
+        self._entries: dict[int, dict] = {}
+        self.refresh()
 
     # ------------------------------------------------------------ history
     @property
     def history_path(self) -> str:
         return f"{self.path}/_history"
 
-    def _load_history(self) -> list[dict]:
-        if not fs.exists(self.spark, self.history_path):
-            return []
-        rows = self._history_frame().orderBy("version").collect()
-        return [r.asDict() for r in rows]
-
-    def _history_frame(self) -> DataFrame:
-        return (self.spark.read.schema(HISTORY_SCHEMA)
-                .option("recursiveFileLookup", "true").parquet(self.history_path))
+    def _history_frame(self, version: int | None = None) -> DataFrame:
+        where = self.history_path if version is None else f"{self.history_path}/v{version:08d}"
+        return self.spark.read.schema(HISTORY_SCHEMA).option("recursiveFileLookup", "true").parquet(where)
 
     def refresh(self) -> "VersionedTable":
-        self._log = self._load_history()
+        """See versions that others have committed; only the latest row is read."""
+        names = (f.path.rsplit("/", 1)[-1] for f in fs.list_dir(self.spark, self.history_path))
+        versions = sorted(int(n[1:]) for n in names)
+        while versions and self._load(versions[-1]) is None:
+            versions.pop()
+        self._latest = versions[-1] if versions else None
         return self
 
+    def _load(self, version: int) -> dict | None:
+        if version not in self._entries:
+            row = self._history_frame(version).first()
+            if row is None:
+                return None
+            self._entries[version] = row.asDict()
+        return self._entries[version]
+
     def entries(self) -> list[dict]:
-        """The version entries, oldest first."""
-        return list(self._log)
+        """All version entries, oldest first."""
+        if not self.exists():
+            return []
+        return [r.asDict() for r in self._history_frame().orderBy("version").collect()]
 
     def exists(self) -> bool:
-        return bool(self._log)
+        return self._latest is not None
 
     def history(self) -> DataFrame:
         """One row per version, newest first (``DESCRIBE HISTORY``)."""
@@ -115,14 +138,13 @@ class VersionedTable:
                 .orderBy(F.desc("version")))
 
     def entry(self, version: int | None = None) -> dict:
-        if not self._log:
+        if self._latest is None:
             raise FileNotFoundError(f"no table at {self.path}")
         if version is None:
-            return self._log[-1]
-        for e in self._log:
-            if e["version"] == version:
-                return e
-        raise KeyError(f"{self.path} has no version {version}")
+            version = self._latest
+        if not 0 <= version <= self._latest:
+            raise KeyError(f"{self.path} has no version {version}")
+        return self._load(version)
 
     @property
     def version(self) -> int:
@@ -138,8 +160,15 @@ class VersionedTable:
         Batch ids start again with every new checkpoint, so they count only
         together with the id of the stream.
         """
-        return any(e["batch_id"] == batch_id and e["stream_id"] == self.stream_id
-                   for e in self._log)
+        if not self.exists():
+            return False
+        found = self._history_frame().where((F.col("batch_id") == batch_id)
+                                            & F.col("stream_id").eqNullSafe(self.stream_id))
+        return not found.isEmpty()
+
+    def fed_before(self) -> bool:
+        """Whether the stream that feeds the table now has written to it before."""
+        return not self._history_frame().where(F.col("stream_id") == self.stream_id).isEmpty()
 
     def fed_by(self, checkpoint: str) -> "VersionedTable":
         """Commit the next micro-batches under the id of the stream with this checkpoint."""
@@ -151,21 +180,66 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (latest when None), ``VERSION AS OF n``."""
         e = self.entry(version)
-        schema = T.StructType.fromJson(json.loads(e["schema_json"]))
-        dirs = e["data_dirs"] or []
-        if not dirs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*dirs)
+        return self._read(e["data_paths"] or [], e)
+
+    def _schema_of(self, e: dict) -> T.StructType:
+        return T.StructType.fromJson(json.loads(e["schema_json"]))
+
+    def _read(self, paths: Iterable[str], e: dict, located: bool = False) -> DataFrame:
+        """The rows of some paths of version ``e``, on demand with the place of each.
+
+        Files from before the schema grew are read with the schema they were
+        written with; a folder's name tells its version.
+        """
+        schema = self._schema_of(e)
+        place = [T.StructField(FILE, T.StringType()), T.StructField(ROW, T.LongType())]
+        wanted = T.StructType(schema.fields + place) if located else schema
+        groups: dict[int, list[str]] = {}
+        for path in paths:
+            written = int(re.match(r"v(\d+)-", _inside(path))[1])
+            since = max((v for v in e["schema_versions"] if v <= written), default=e["version"])
+            groups.setdefault(since, []).append(path)
+        found = None
+        for since, group in groups.items():
+            own = schema if since == max(e["schema_versions"]) else self._schema_of(self.entry(since))
+            part = self.spark.read.schema(own).parquet(*group)
+            if located:
+                part = part.select("*", F.col("_metadata.file_path").alias(FILE),
+                                   F.col("_metadata.row_index").alias(ROW))
+            if own != schema:
+                part = under_schema(part, wanted)
+            found = part if found is None else found.union(part)
+        return self.spark.createDataFrame([], wanted) if found is None else found
+
+    def _rows_by_file(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the located rows each file holds: one entry per file, however many rows."""
+        return {r[FILE]: r["count"] for r in rows.groupBy(FILE).count().collect()}
+
+    def _without(self, files: Iterable[str]) -> list[str]:
+        """The current paths without some files; a folder that holds one is listed file by file."""
+        gone = {_inside(f) for f in files}
+        folders = {f.rsplit("/", 1)[0] for f in gone}
+        kept = []
+        for path in self.entry()["data_paths"] or []:
+            if _inside(path) in folders:
+                kept += [f.path for f in fs.list_dir(self.spark, path) if _inside(f.path) not in gone]
+            elif _inside(path) not in gone:
+                kept.append(path)
+        return kept
 
     # ------------------------------------------------------------ writing
     def _new_dir(self, version: int) -> str:
         return f"{self.path}/data/v{version:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, operation: str, data_dirs: list[str], schema: T.StructType,
+    def _commit(self, operation: str, data_paths: list[str], schema: T.StructType,
                 num_rows: int | None, parameters: dict | None = None,
                 metrics: dict | None = None, batch_id: int | None = None,
-                comment: str | None = None) -> int:
-        version = self._log[-1]["version"] + 1 if self._log else 0
+                comment: str | None = None, schema_versions: list[int] | None = None) -> int:
+        version = self._next_version()
+        last = self.entry() if self.exists() else None
+        if schema_versions is None:
+            same = last is not None and self._schema_of(last) == schema
+            schema_versions = last["schema_versions"] if same else [version]
         m = metrics or {}
         row = {
             "version": version,
@@ -178,22 +252,22 @@ class VersionedTable:
             "num_inserted_rows": m.get("inserted"),
             "num_deleted_rows": m.get("deleted"),
             "batch_id": batch_id,
-            "data_dirs": list(data_dirs),
+            "data_paths": list(data_paths),
             "schema_json": schema.json(),
-            "comment": comment if comment is not None else (
-                self._log[-1]["comment"] if self._log else None),
+            "schema_versions": schema_versions,
+            "comment": comment if comment is not None or last is None else last["comment"],
             "stream_id": self.stream_id if batch_id is not None else None,
         }
         frame = self.spark.createDataFrame([tuple(row[f.name] for f in HISTORY_SCHEMA.fields)],
                                            HISTORY_SCHEMA)
         frame.coalesce(1).write.mode("errorifexists").parquet(
             f"{self.history_path}/v{version:08d}")
-        self._log.append(row)
+        self._entries[version], self._latest = row, version
         return version
 
     def _write(self, df: DataFrame, version: int, extra_metrics: list[Column] | None = None,
-               write_cols: list[str] | None = None,
-               max_records_per_file: int | None = None) -> tuple[str, dict]:
+               write_cols: list[str] | None = None, max_records_per_file: int | None = None,
+               parts: str | None = None) -> tuple[str, dict]:
         """Write ``df`` into a new data folder; return it and observed counts."""
         target = self._new_dir(version)
         obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
@@ -204,12 +278,14 @@ class VersionedTable:
         writer = observed.write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        if parts:
+            writer = writer.partitionBy(parts)
         writer.parquet(target)
         _WRITTEN_HERE.add(target)
         return target, {k: int(v) if v is not None else None for k, v in obs.get.items()}
 
     def _next_version(self) -> int:
-        return self._log[-1]["version"] + 1 if self._log else 0
+        return self._latest + 1 if self.exists() else 0
 
     def _checked(self, df: DataFrame) -> DataFrame:
         """``df`` with the table's column order; raise on any schema difference."""
@@ -231,7 +307,7 @@ class VersionedTable:
     def create(self, schema: T.StructType, comment: str | None = None,
                if_not_exists: bool = False) -> int:
         """``CREATE TABLE t (cols)``: version 0, no rows."""
-        if self._log:
+        if self.exists():
             if if_not_exists:
                 return self.version
             raise FileExistsError(f"table exists at {self.path}")
@@ -252,16 +328,28 @@ class VersionedTable:
         return self.create_as(df, comment, operation="CREATE OR REPLACE TABLE AS SELECT")
 
     def append(self, df: DataFrame, operation: str = "WRITE", batch_id: int | None = None,
-               parameters: dict | None = None) -> int:
-        """``INSERT INTO``: adds a data folder; earlier rows are not rewritten."""
-        checked = self._checked(df)
+               parameters: dict | None = None, grow_schema: bool = False) -> int:
+        """``INSERT INTO``: adds a data folder; earlier rows are not rewritten.
+
+        With ``grow_schema`` new fields of ``df``, nested ones too, and wider types
+        become part of the table's schema. Earlier rows then read as NULL there.
+        """
+        prev, schema = self.entry(), self.schema
+        since = list(prev["schema_versions"])
         version = self._next_version()
+        if grow_schema:
+            grown = merge_schemas(schema, df.schema)
+            if not _same_columns(grown, schema):
+                schema, since = grown, [*since, version]
+            checked = under_schema(df, schema)
+        else:
+            checked = self._checked(df)
         target, m = self._write(checked, version)
-        prev = self.entry()
-        rows = (prev["num_rows"] or 0) + m["written"] if prev["num_rows"] is not None else None
-        return self._commit(operation, list(prev["data_dirs"] or []) + [target], self.schema,
+        rows = prev["num_rows"] + m["written"] if prev["num_rows"] is not None else None
+        return self._commit(operation, [*(prev["data_paths"] or []), target], schema,
                             rows, parameters=parameters or {"mode": "Append"},
-                            metrics={**m, "inserted": m["written"]}, batch_id=batch_id)
+                            metrics={**m, "inserted": m["written"]}, batch_id=batch_id,
+                            schema_versions=since)
 
     def insert_by_position(self, df: DataFrame) -> int:
         """``INSERT INTO t VALUES``: columns matched by place and cast to the table's types.
@@ -276,55 +364,103 @@ class VersionedTable:
                                           for i, f in enumerate(fields))))
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", batch_id: int | None = None,
-                  check_schema: bool = True) -> int:
+                  check_schema: bool = True, parameters: dict | None = None) -> int:
         """``INSERT OVERWRITE``: replaces all rows and keeps the schema."""
         checked = self._checked(df) if check_schema else df
         version = self._next_version()
         target, m = self._write(checked, version)
         return self._commit(operation, [target], checked.schema, m["written"],
-                            parameters={"mode": "Overwrite"}, metrics=m, batch_id=batch_id)
+                            parameters={"mode": "Overwrite", **(parameters or {})}, metrics=m, batch_id=batch_id)
 
-    def update(self, predicate: Column, assignments: dict[str, Column]) -> int:
-        """``UPDATE t SET ... WHERE p`` as a rewrite of the current version."""
-        plan = changes.update_where(self.read(), predicate, assignments)
+    def _rewrite(self, operation: str, files: dict[str, int], rows: DataFrame,
+                 metrics: list[Column], parameters: dict | None = None,
+                 known: dict | None = None, batch_id: int | None = None) -> int:
+        """Replace ``files`` by ``rows``; all other files stay as they are."""
+        e = self.entry()
+        held = self._read(files, e).count() if files else 0
+        kept = self._without(files)
         version = self._next_version()
-        target, m = self._write(plan, version,
-                                [F.count_if(F.col(changes.UPDATED)).alias("updated")],
-                                write_cols=self.read().columns)
-        return self._commit("UPDATE", [target], self.schema, m["written"],
-                            parameters={"predicate": str(predicate)}, metrics=m)
+        target, m = self._write(rows, version, metrics, write_cols=[f.name for f in self.schema.fields])
+        num_rows = e["num_rows"] - held + m["written"] if e["num_rows"] is not None else None
+        return self._commit(operation, [*kept, target] if m["written"] else kept, self.schema, num_rows,
+                            parameters=parameters, metrics={**m, **(known or {})}, batch_id=batch_id)
+
+    def _located(self) -> DataFrame:
+        e = self.entry()
+        return self._read(e["data_paths"] or [], e, located=True)
+
+    def update(self, predicate: Column, assignments: dict[str, Column]) -> int:
+        """``UPDATE t SET ... WHERE p``: rewrites the files that hold matching rows."""
+        files = self._rows_by_file(self._located().where(predicate))
+        plan = changes.update_where(self._read(files, self.entry()), predicate, assignments)
+        return self._rewrite("UPDATE", files, plan, [F.count_if(F.col(changes.UPDATED)).alias("updated")],
+                             {"predicate": str(predicate)})
 
     def delete(self, predicate: Column | None = None) -> int:
-        """``DELETE FROM t [WHERE p]``; older versions stay readable."""
-        current = self.read()
-        before = self.entry()["num_rows"]
-        kept = changes.delete_where(current, predicate)
-        version = self._next_version()
-        target, m = self._write(kept, version)
-        deleted = before - m["written"] if before is not None else None
-        return self._commit("DELETE", [target], self.schema, m["written"],
-                            parameters={"predicate": str(predicate) if predicate is not None
-                                        else "true"},
-                            metrics={**m, "deleted": deleted})
-
-    def merge(self, merged: DataFrame, operation: str = "MERGE",
-              batch_id: int | None = None) -> int:
-        """Store the output of ``changes.merge_upsert`` as the next version."""
+        """``DELETE FROM t [WHERE p]``: rewrites the files that hold matching rows.
+
+        Without a predicate no file is read or written. Older versions stay readable.
+        """
+        e = self.entry()
+        if predicate is None:
+            return self._commit("DELETE", [], self.schema, 0, parameters={"predicate": "true"},
+                                metrics={"written": 0, "deleted": e["num_rows"]})
+        files = self._rows_by_file(self._located().where(predicate))
+        return self._rewrite("DELETE", files, changes.delete_where(self._read(files, e), predicate), [],
+                             {"predicate": str(predicate)}, {"deleted": sum(files.values())})
+
+    def upsert(self, source: DataFrame, keys: list[str], matched_condition, matched_set: dict) -> int:
+        """``MERGE INTO t USING s``: see ``changes.merge_upsert`` for the arguments.
+
+        Only files with rows to update are rewritten. New rows are added in the same version.
+        """
+        e = self.entry()
+        found = changes.merge_matched(self._located(), source, keys, matched_condition, matched_set)
+        files = self._rows_by_file(found.where(F.col(changes.UPDATED)))
+        merged = changes.merge_matched(self._read(files, e), source, keys, matched_condition, matched_set
+                                       ).unionByName(changes.merge_unmatched(self.read(), source, keys))
+        return self._rewrite("MERGE", files, merged,
+                             [F.count_if(F.col(changes.UPDATED)).alias("updated"),
+                              F.count_if(F.col(changes.INSERTED)).alias("inserted")])
+
+    # ------------------------------------------------------------ parts
+    def parts(self, version: int | None = None) -> dict[int, str]:
+        """The folder of each part, for a table that ``replace_parts`` writes."""
+        return {int(path.rsplit("=", 1)[1]): path for path in self.entry(version)["data_paths"] or []}
+
+    def read_parts(self, parts: Iterable[int], version: int | None = None) -> DataFrame:
+        folders = self.parts(version)
+        return self._read([folders[p] for p in sorted(parts) if p in folders], self.entry(version))
+
+    def changed_parts(self, since: int, until: int | None = None) -> set[int]:
+        """The parts written, replaced or dropped between two versions."""
+        old, new = self.parts(since), self.parts(until)
+        return {p for p in old.keys() | new.keys() if old.get(p) != new.get(p)}
+
+    def replace_parts(self, df: DataFrame, part: Column, parts: Iterable[int], operation: str = "WRITE",
+                      batch_id: int | None = None, parameters: dict | None = None) -> int:
+        """Replace the parts named in ``parts`` by the rows of ``df``; others stay as they are.
+
+        ``part`` gives a row's part as a whole number. A part without rows is dropped.
+        """
+        e, parts = self.entry(), set(parts)
+        folders = self.parts()
+        old = [folders[p] for p in parts if p in folders]
+        held = self._read(old, e).count() if old else 0
         version = self._next_version()
-        cols = [f.name for f in self.schema.fields]
-        target, m = self._write(merged, version,
-                                [F.count_if(F.col(changes.UPDATED)).alias("updated"),
-                                 F.count_if(F.col(changes.INSERTED)).alias("inserted")],
-                                write_cols=cols)
-        return self._commit(operation, [target], self.schema, m["written"],
-                            metrics=m, batch_id=batch_id)
+        placed = self._checked(df).withColumn("part", part.cast("long"))
+        target, m = self._write(placed.hint("rebalance", "part"), version, parts="part")
+        new = [f.path for f in fs.list_dir(self.spark, target) if f.is_dir]
+        kept = [path for p, path in folders.items() if p not in parts]
+        return self._commit(operation, kept + new, self.schema, e["num_rows"] - held + m["written"],
+                            parameters={"parts": len(parts), **(parameters or {})}, metrics=m, batch_id=batch_id)
 
     def restore(self, version: int) -> int:
         """``RESTORE TABLE t TO VERSION AS OF n``: a new version listing n's folders."""
         old = self.entry(version)
         schema = T.StructType.fromJson(json.loads(old["schema_json"]))
-        return self._commit("RESTORE", list(old["data_dirs"] or []), schema, old["num_rows"],
-                            parameters={"version": version})
+        return self._commit("RESTORE", list(old["data_paths"] or []), schema, old["num_rows"],
+                            parameters={"version": version}, schema_versions=old["schema_versions"])
 
     # ------------------------------------------------------------ maintenance
     def data_files(self, version: int | None = None) -> DataFrame:
@@ -333,7 +469,7 @@ class VersionedTable:
         Listed by Spark's binary-file source with the content column pruned, so
         large tables are listed in parallel and no file is opened.
         """
-        dirs = self.entry(version)["data_dirs"] or []
+        dirs = self.entry(version)["data_paths"] or []
         if not dirs:
             return self.spark.createDataFrame(
                 [], "path string, modificationTime timestamp, length bigint")
@@ -353,34 +489,42 @@ class VersionedTable:
                                   "num_files", "size_in_bytes",
                                   F.lit(e["comment"]).cast("string").alias("comment"))
 
-    def compact(self, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
-        """``OPTIMIZE``: rewrite the current files as fewer files of about the target size.
+    def compact(self, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES,
+                target_file_rows: int | None = None) -> int:
+        """``OPTIMIZE``: pack files below the target into files of one to two times the target.
 
-        Small files are bin-packed by the Parquet scan itself (split size set to
-        the target, one partition minimum), so no row is shuffled: each task
-        reads a group of small files and writes one file.
+        Files are taken in order of size until they reach the target together. At
+        most one small file is left, and no file that has the target is touched.
+        Give the target in rows to measure files by rows instead of bytes.
         """
-        e = self.entry()
-        size = fs.total_bytes(self.spark, e["data_dirs"] or [])
-        conf = self.spark.conf
-        saved = {k: conf.get(k, None) for k in ("spark.sql.files.maxPartitionBytes",
-                                                 "spark.sql.files.minPartitionNum",
-                                                 "spark.sql.files.openCostInBytes")}
-        conf.set("spark.sql.files.maxPartitionBytes", str(target_file_bytes))
-        conf.set("spark.sql.files.minPartitionNum", "1")
-        conf.set("spark.sql.files.openCostInBytes", "1024")
-        try:
-            version = self._next_version()
-            target, m = self._write(self.read(), version)
-        finally:
-            for k, v in saved.items():
-                if v is None:
-                    conf.unset(k)
-                else:
-                    conf.set(k, v)
-        return self._commit("OPTIMIZE", [target], self.schema, m["written"],
-                            parameters={"target_file_bytes": target_file_bytes,
-                                        "input_bytes": size}, metrics=m)
+        target = target_file_rows or target_file_bytes
+        sizes = (self._rows_by_file(self._located()) if target_file_rows else
+                 {r["path"]: r["length"] for r in self.data_files().collect()})
+        packs: list[list[str]] = [[]]
+        filled = 0
+        for path, size in sorted(sizes.items(), key=lambda f: (f[1], f[0])):
+            if size >= target:
+                break
+            packs[-1].append(path)
+            filled += size
+            if filled >= target:
+                packs.append([])
+                filled = 0
+        packed = {_inside(path): i for i, pack in enumerate(packs) if len(pack) > 1 for path in pack}
+        e, version = self.entry(), self._next_version()
+        settings = {"target": target, "unit": "rows" if target_file_rows else "bytes", "packed_files": len(packed)}
+        if not packed:
+            return self._commit("OPTIMIZE", e["data_paths"], self.schema, e["num_rows"],
+                                parameters=settings, metrics={"written": 0})
+        files = [path for path in sizes if _inside(path) in packed]
+        places = self.spark.createDataFrame(list(packed.items()), "name string, pack long")
+        name = F.substring_index(F.col(FILE), "/data/", -1)
+        rows = (self._read(files, e, located=True).withColumn("name", name).join(places, "name")
+                .drop("name", FILE, ROW).repartition("pack"))
+        kept = self._without(files)
+        folder, m = self._write(rows, version, parts="pack")
+        new = [f.path for f in fs.list_dir(self.spark, folder) if f.is_dir]
+        return self._commit("OPTIMIZE", kept + new, self.schema, e["num_rows"], parameters=settings, metrics=m)
 
     def cluster_by(self, column: str, num_files: int | None = None,
                    target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
@@ -389,19 +533,18 @@ class VersionedTable:
         Rows are range-partitioned on ``(column, salt)`` and sorted within each
         file, so file ranges on ``column`` overlap only at shared boundary
         values and readers can skip files by their min/max statistics. The
-        salt is a hash of the whole row: a value holding a large share of rows
-        is spread over several files (each with the range ``[v, v]``) instead
-        of landing in one task. The hash is deterministic, so a retried task
-        sees the same partitioning. Per-file min/max/count of ``column`` is
-        stored beside the version.
+        salt is a hash of the row's place, its file and number there: a value
+        holding a large share of rows, equal rows too, is spread over several
+        files (each with the range ``[v, v]``) instead of landing in one task. A
+        retried task sees the same places. Per-file min/max/count of ``column``
+        is stored beside the version.
         """
         e = self.entry()
         if num_files is None:
-            size = fs.total_bytes(self.spark, e["data_dirs"] or [])
+            size = fs.total_bytes(self.spark, e["data_paths"] or [])
             num_files = max(1, math.ceil(size / target_file_bytes))
-        current = self.read()
-        salt = F.xxhash64(*[F.col(c) for c in current.columns])
-        clustered = (current.withColumn("__salt", salt)
+        current = self._read(e["data_paths"] or [], e, located=True)
+        clustered = (current.withColumn("__salt", F.xxhash64(FILE, ROW)).drop(FILE, ROW)
                      .repartitionByRange(num_files, F.col(column).asc_nulls_first(), "__salt")
                      .sortWithinPartitions(F.col(column).asc_nulls_first())
                      .drop("__salt"))
@@ -422,18 +565,17 @@ class VersionedTable:
 
     def file_stats(self, column: str, version: int | None = None) -> DataFrame:
         """Per-file min, max, row and NULL counts of ``column`` for a version."""
-        dirs = self.entry(version)["data_dirs"] or []
-        return self._file_stats_of(dirs, column)
+        return self._file_stats_of(self.entry(version)["data_paths"] or [], column)
 
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS,
                retention_check: bool = True, now: dt.datetime | None = None) -> list[str]:
-        """``VACUUM``: remove data folders no retained version lists.
+        """``VACUUM``: remove data files no retained version reads.
 
-        A folder is kept when the current version lists it, or when a version
-        listing it was still current within the retention window. Retentions
+        A file is kept when the current version reads it, or when a version
+        reading it was still current within the retention window. Retentions
         below the default minimum are refused unless ``retention_check`` is
-        False. Only data folders of this table written by this process are
-        removed; nothing outside ``<table>/data`` is ever touched.
+        False. Only data of this table written by this process is removed;
+        nothing outside ``<table>/data`` is ever touched. Returns what was removed.
         """
         if retention_check and retention_hours < DEFAULT_RETENTION_HOURS:
             raise RetentionTooShortError(
@@ -441,17 +583,25 @@ class VersionedTable:
                 "pass retention_check=False to override")
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         horizon = now - dt.timedelta(hours=retention_hours)
-        keep = set(self.entry()["data_dirs"] or [])
-        for i, e in enumerate(self._log):
-            superseded_at = self._log[i + 1]["timestamp"] if i + 1 < len(self._log) else None
-            if superseded_at is None or superseded_at > horizon:
-                keep.update(e["data_dirs"] or [])
-        listed = {d for e in self._log for d in (e["data_dirs"] or [])}
-        data_root = f"{self.path}/data/"
+        log = self.entries()
+        keep = set()
+        for i, e in enumerate(log):
+            if i + 1 == len(log) or log[i + 1]["timestamp"] > horizon:
+                keep.update(_inside(p) for p in e["data_paths"] or [])
+        listed = {_inside(p).split("/")[0] for e in log for p in e["data_paths"] or []}
         removed = []
-        for d in sorted(listed - keep):
-            if d.startswith(data_root) and d in _WRITTEN_HERE:
-                fs.delete_tree(self.spark, d)
-                _WRITTEN_HERE.discard(d)
-                removed.append(d)
+        for name in sorted(listed - keep):
+            folder = f"{self.path}/data/{name}"
+            if folder not in _WRITTEN_HERE:
+                continue
+            if not any(p.startswith(f"{name}/") for p in keep):
+                fs.delete_tree(self.spark, folder)
+                _WRITTEN_HERE.discard(folder)
+                removed.append(folder)
+                continue
+            for f in fs.list_files(self.spark, folder):
+                inside = _inside(f.path)
+                if inside not in keep and inside.rsplit("/", 1)[0] not in keep:
+                    fs.delete_tree(self.spark, f.path)
+                    removed.append(f.path)
         return removed

@@ -199,3 +199,98 @@ def test_insert_by_position_casts_or_refuses(spark, tmp_path):
     with pytest.raises(SchemaMismatchError):
         table.insert_by_position(spark.createDataFrame([("7",)], "a STRING"))
     assert table.refresh().version == 1
+
+
+def file_names(table):
+    return {r["path"].split("/data/")[-1] for r in table.data_files().collect()}
+
+
+def test_changes_rewrite_only_files_with_matching_rows(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create_as(spark.range(0, 2000, numPartitions=20).withColumn("v", F.lit("old")))
+    before = file_names(table)
+    table.update(F.col("id") == 150, {"v": F.lit("new")})
+    assert len(file_names(table) & before) == 19 and len(file_names(table)) == 20
+    assert (table.entry()["num_updated_rows"], table.entry()["num_written_rows"], table.entry()["num_rows"]) == (1, 100, 2000)
+    table.delete(F.col("id").between(1800, 1899))
+    assert len(file_names(table)) == 19 and table.entry()["num_deleted_rows"] == 100
+    updates = spark.createDataFrame([(5, "x"), (1805, "y"), (9999, "z"), (None, "n")], "id long, v string")
+    table.upsert(updates, ["id"], lambda t, s: F.lit(True), {"v": lambda t, s: s["v"]})
+    assert len(file_names(table) & before) == 17
+    assert table.entry()["num_rows"] == table.read().count() == 1903
+    rows = {r["id"]: r["v"] for r in table.read().collect()}
+    assert [rows.get(i) for i in (5, 150, 1805, 1806, 9999, None)] == ["x", "new", "y", None, "z", "n"]
+    unchanged = file_names(table)
+    table.update(F.col("id") == -1, {"v": F.lit("none")})
+    assert file_names(table) == unchanged and table.entry()["num_updated_rows"] == 0
+    assert table.read(0).where("v = 'old'").count() == 2000
+
+
+def test_compaction_leaves_large_files_alone(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create_as(spark.range(0, 1000, numPartitions=1))
+    large = file_names(table)
+    for start in range(1000, 1700, 100):
+        table.append(spark.range(start, start + 100, numPartitions=1))
+    table.append(spark.range(3).limit(0))
+    table.compact(target_file_rows=250)
+    sizes = sorted(r["num_rows"] for r in table.file_stats("id").collect())
+    assert large <= file_names(table) and sizes == [100, 300, 300, 1000]
+    assert table.entry()["num_written_rows"] == 600
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(1700))
+    table.compact(target_file_rows=250)
+    assert table.entry()["num_written_rows"] == 0 and table.read().count() == 1700
+
+
+def test_equal_rows_are_clustered_over_all_files(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create_as(spark.range(4000).select(F.when(F.col("id") < 3000, 7).otherwise(F.col("id")).alias("k")))
+    table.cluster_by("k", num_files=16)
+    sizes = [r["num_rows"] for r in table.file_stats("k").collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 500
+
+
+def test_parts_are_replaced_alone(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create(spark.range(1).schema)
+    tens = F.floor(F.col("id") / 10)
+    table.replace_parts(spark.range(50), tens, range(5))
+    before = file_names(table)
+    table.replace_parts(spark.range(10, 13), tens, [1, 2])
+    assert len(file_names(table) & before) == 3 and table.entry()["num_rows"] == 33
+    assert sorted(r["id"] for r in table.read().collect()) == [*range(13), *range(30, 50)]
+    assert sorted(r["id"] for r in table.read_parts([1, 2, 3]).collect()) == [*range(10, 13), *range(30, 40)]
+
+
+def test_schema_grows_with_appended_rows(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create_as(spark.createDataFrame([(1, [(5,)])], "id long, items array<struct<n: long>>"))
+    wider = "id long, items array<struct<n: double, name: string>>, note string"
+    table.append(spark.createDataFrame([(2, [(1.5, "a")], "x")], wider), grow_schema=True)
+    table.append(spark.createDataFrame([(3, None)], "id long, items array<struct<n: long>>"), grow_schema=True)
+    assert [(r.id, r["items"] and [tuple(i) for i in r["items"]], r.note) for r in table.read().orderBy("id").collect()] == [
+        (1, [(5.0, None)], None), (2, [(1.5, "a")], "x"), (3, None, None)]
+    assert table.read(0).columns == ["id", "items"]
+    table.update(F.col("id") == 1, {"note": F.lit("late")})
+    table.compact(target_file_rows=100)
+    assert {r.id: r.note for r in table.read().collect()} == {1: "late", 2: "x", 3: None}
+    table.restore(0)
+    assert table.read().columns == ["id", "items"] and table.read().count() == 1
+
+
+def test_vacuum_removes_single_files(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    table.create_as(spark.range(0, 100, numPartitions=4))
+    table.delete(F.col("id") < 25)
+    assert len(table.vacuum(0, retention_check=False)) == 1
+    assert table.read().count() == 75
+
+
+def test_recording_a_grant_without_principal_again_adds_nothing(spark, tmp_path):
+    from lakeshore.plans.governance import record_grants
+    requests = spark.createDataFrame([(None, ["select "], "TABLE", "t")],
+                                     "principal string, privileges array<string>, object_kind string, object_name string")
+    table = fresh(spark, tmp_path)
+    for _ in range(2):
+        record_grants(table, requests)
+    assert [tuple(r) for r in table.read().collect()] == [(None, "SELECT", "TABLE", "t")]
