@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.tables.versioned import VersionedTable
 
-BUCKETS = 32
+BUCKETS = 8
 
 
 def _parts_of(rows: DataFrame, part: Column) -> list[int]:

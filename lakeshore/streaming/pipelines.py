@@ -106,9 +106,16 @@ def book_changes(batch: DataFrame) -> DataFrame:
 
 
 def apply_book_changes(state: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch of raw book changes to the current state of the books."""
-    apply_by_key(state, book_changes(batch), ["book_id"],
-                 lambda rows, changes: cdc.apply_changes(rows, changes, ["book_id"], "row_time"), batch_id)
+    """Apply one batch of raw book changes to the current state of the books.
+
+    The touched buckets are written anew anyway, so their rows and the changes are
+    simply grouped together.
+    """
+    def apply(rows: DataFrame | None, changes: DataFrame) -> DataFrame:
+        both = changes if rows is None else rows.unionByName(changes)
+        return cdc.apply_changes(None, both, ["book_id"], "row_time")
+
+    apply_by_key(state, book_changes(batch), ["book_id"], apply, batch_id)
 
 
 def apply_to_book_versions(history: VersionedTable, batch: DataFrame, batch_id: int) -> None:

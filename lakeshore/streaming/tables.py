@@ -77,15 +77,35 @@ class AppendTable:
         self._new_comment = comment
         self._reports: _Reports | None = None
 
+    @property
+    def runs(self) -> list[str]:
+        """The folders of the times that the table was started over, oldest first."""
+        return sorted(f.path for f in fs.list_dir(self.spark, f"{self.path}/_runs"))
+
+    @property
+    def folder(self) -> str:
+        """Where the current rows lie: the table's own folder until it is started over."""
+        runs = self.runs
+        return runs[-1] if runs else self.path
+
     @property
     def checkpoint(self) -> str:
-        return f"{self.path}/_checkpoint"
+        return f"{self.folder}/_checkpoint"
+
+    def start_over(self) -> None:
+        """Let the next stream write the table anew, from the first row of its source.
+
+        A file sink skips batch numbers it has seen, so a new checkpoint needs a
+        folder of its own. Readers see the new rows from now on; the old ones stay
+        in their folder.
+        """
+        fs.mkdirs(self.spark, f"{self.path}/_runs/{len(self.runs) + 1:05d}")
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, f"{self.path}/_spark_metadata")
+        return fs.exists(self.spark, f"{self.folder}/_spark_metadata")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self.folder)
 
     def comment(self) -> str | None:
         """The comment stored with the table when its first stream started."""
@@ -99,7 +119,7 @@ class AppendTable:
 
     def read_stream(self) -> DataFrame:
         """The table as a stream: its rows so far, then each later batch."""
-        return self.spark.readStream.schema(self.read().schema).parquet(self.path)
+        return self.spark.readStream.schema(self.read().schema).parquet(self.folder)
 
     def write_stream(self, df: DataFrame, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
@@ -112,7 +132,7 @@ class AppendTable:
              .write.text(f"{self.path}/_comment"))
         self._reports = _Reports()
         self.spark.streams.addListener(self._reports)
-        return writer.start(self.path)
+        return writer.start(self.folder)
 
     def record(self, query: StreamingQuery) -> list[dict]:
         """Append the ended query's micro-batches that read rows to ``_history``.
