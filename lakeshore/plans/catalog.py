@@ -7,9 +7,11 @@ folder, so jobs sharing a session never collide.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.functions import sql_functions
 from lakeshore.session import new_run_dir
@@ -37,6 +39,27 @@ def describe_schema(spark: SparkSession, schema: str) -> dict[str, str]:
     return {r[0]: r[1] for r in spark.sql(f"DESCRIBE SCHEMA EXTENDED {schema}").collect()}
 
 
+def publish_folder(session: SparkSession, name: str, folder: str, columns: T.StructType,
+                   comment: str | None = None) -> None:
+    """Make the Parquet files of ``folder`` the table ``name`` of the session's current schema.
+
+    No file is copied. A table of that name is pointed to the new folder.
+    """
+    if session.catalog.tableExists(name):
+        session.sql(f"DROP TABLE {name}")
+    session.catalog.createTable(name, path=folder, source="parquet", schema=columns, description=comment)
+
+
+def schema_datasets(spark: SparkSession, schema: str) -> DataFrame:
+    """The stored tables and views of a schema: dataset, kind, comment, num_rows."""
+    found = [t for t in spark.catalog.listTables(schema) if not t.isTemporary]
+    counts = [spark.table(f"{schema}.{t.name}").agg(
+        F.lit(t.name).alias("dataset"), F.lit("VIEW" if t.tableType == "VIEW" else "TABLE").alias("kind"),
+        F.lit(t.description or None).cast("string").alias("comment"), F.count(F.lit(1)).alias("num_rows"))
+        for t in found]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def managed_external_drop(spark: SparkSession, root: str) -> DataFrame:
     """A managed and an external staff table, both dropped: only the external
     table's files survive. Returns the external files read back."""

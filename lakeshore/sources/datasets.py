@@ -40,6 +40,14 @@ CUSTOMER_COLUMNS = ["customer_id", "email", "profile", "updated"]
 
 STAFF_COLUMNS = ["id", "name", "salary", "city"]
 
+STUDENT_SCHEMA = T.StructType([
+    T.StructField("student_id", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("gpa", T.DoubleType()),
+    T.StructField("profile", T.StringType()),
+    T.StructField("updated", T.StringType()),
+])
+
 ENROLLMENT_SCHEMA = T.StructType([
     T.StructField("enroll_id", T.StringType()),
     T.StructField("enroll_timestamp", T.LongType()),

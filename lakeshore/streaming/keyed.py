@@ -113,7 +113,7 @@ def count_changes(source: VersionedTable, counts: VersionedTable, group: str, co
 
 
 def store_counts(source: VersionedTable, counts: VersionedTable, changes: VersionedTable, group: str,
-                 count: str, live: Column) -> None:
+                 count: str, live: Column, comment: str | None = None) -> None:
     """Bring ``counts`` (group, count, updated_time) up to date and publish what changed.
 
     ``changes`` gets the group with its old and new count and the version of
@@ -134,7 +134,7 @@ def store_counts(source: VersionedTable, counts: VersionedTable, changes: Versio
             renewed = kept.unionByName(renewed)
         stamped = renewed.where(F.col(count) > 0).select("*", F.current_timestamp().alias("updated_time"))
         if not counts.exists():
-            counts.create(stamped.schema)
+            counts.create(stamped.schema, comment)
         counts.overwrite(stamped, parameters={"source_version": version})
     finally:
         moved.unpersist()

@@ -30,6 +30,7 @@ from lakeshore.operators import cdc
 from lakeshore.operators.history import apply_to_history, versions
 from lakeshore.operators.quality import keep_valid, violates
 from lakeshore.plans.bookstore import cleaned_orders
+from lakeshore.plans.catalog import publish_folder
 from lakeshore.sources import fs
 from lakeshore.sources.datasets import (BOOK_CHANGE_SCHEMA, BOOK_COLUMNS, BOOK_SCHEMA, ENROLLMENT_SCHEMA,
                                         ORDER_COLUMNS, ORDER_SCHEMA)
@@ -138,6 +139,24 @@ def sales_items(cleaned: DataFrame, books: DataFrame) -> DataFrame:
                     F.col("item.quantity").alias("item_quantity")))
 
 
+def store(table: VersionedTable, rows: DataFrame, comment: str | None = None) -> int:
+    """The rows of a recomputed table as its next version."""
+    if table.exists():
+        return table.overwrite(rows, check_schema=False)
+    return table.create_as(rows, comment=comment)
+
+
+# Short names of countries in the names of their tables.
+COUNTRY_CODES = {"China": "cn", "France": "fr"}
+
+BOOKS_SALES_VIEW = """
+CREATE OR REPLACE VIEW books_sales AS
+SELECT o.order_id, b.book_id, b.title, o.order_quantity, o.item.quantity AS item_quantity
+FROM (SELECT order_id, quantity AS order_quantity, explode(books) AS item FROM orders_cleaned) o
+JOIN books_silver b ON o.item.book_id = b.book_id
+"""
+
+
 class BookstorePipeline:
     """The bookstore pipeline: orders, customers, per-country gold, and books by CDC."""
 
@@ -156,7 +175,7 @@ class BookstorePipeline:
         self.customers = VersionedTable(spark, f"{w}/customers")
         self.orders_cleaned = AppendTable(spark, f"{w}/orders_cleaned",
                                           "The cleaned books orders with valid order_id")
-        self.country_tables = {c: VersionedTable(spark, f"{w}/{c.lower()}_daily_customer_books")
+        self.country_tables = {c: VersionedTable(spark, f"{w}/{self.country_table_name(c)}")
                                for c in self.countries}
         self.books_bronze = AppendTable(spark, f"{w}/books_bronze",
                                         "The raw books data, ingested from CDC feed")
@@ -166,6 +185,10 @@ class BookstorePipeline:
         self.author_changes = VersionedTable(spark, f"{w}/author_counts_changes")
         self.events = EventLog(spark, f"{w}/system/events")
 
+    @staticmethod
+    def country_table_name(country: str) -> str:
+        return f"{COUNTRY_CODES.get(country, country.lower())}_daily_customer_books"
+
     # ---------------------------------------------------------------- datasets
     def refresh_orders_raw(self) -> list[dict]:
         """Streaming table: new order JSON files; values that fit no column are kept aside."""
@@ -177,9 +200,7 @@ class BookstorePipeline:
         """Recomputed table: the customers JSON files as they are now."""
         customers = read_json(self.spark, self.customers_dir).select(
             "customer_id", "email", "profile", "updated")
-        if self.customers.exists():
-            return self.customers.overwrite(customers, check_schema=False)
-        return self.customers.create_as(customers, comment="The customers lookup table")
+        return store(self.customers, customers, "The customers lookup table, ingested from customers-json")
 
     def refresh_orders_cleaned(self) -> list[dict]:
         """Streaming table: orders left-joined to customers, NULL order ids dropped.
@@ -200,12 +221,8 @@ class BookstorePipeline:
         try:
             versions = {}
             for c, table in self.country_tables.items():
-                rows = daily.where(F.col("country") == c).drop("country")
-                if table.exists():
-                    versions[c] = table.overwrite(rows, check_schema=False)
-                else:
-                    versions[c] = table.create_as(
-                        rows, comment=f"Daily books per customer in {c}")
+                versions[c] = store(table, daily.where(F.col("country") == c).drop("country"),
+                                    f"Daily number of books per customer in {c}")
             return versions
         finally:
             daily.unpersist()
@@ -234,7 +251,7 @@ class BookstorePipeline:
         self._apply_changes(self.books_state, apply_book_changes, "books_silver")
         if self.books_state.exists():
             store_counts(self.books_state, self.author_counts, self.author_changes, "author",
-                         "books_count", ~F.col(cdc.DELETED))
+                         "books_count", ~F.col(cdc.DELETED), "Number of books per author")
 
     def refresh_book_versions(self) -> None:
         """Book changes: bronze as text, then every past state with its time."""
@@ -256,7 +273,7 @@ class BookstorePipeline:
                 (run_id, now, "orders_cleaned", None, self.orders_cleaned.num_rows(), None),
                 (run_id, now, "orders_cleaned", VALID_ORDER_NUMBER, None, failed)]
         for c, table in self.country_tables.items():
-            rows.append((run_id, now, f"{c.lower()}_daily_customer_books", None,
+            rows.append((run_id, now, self.country_table_name(c), None,
                          table.refresh().entry()["num_rows"], None))
         if self.changes_landing is not None and self.books_state.exists():
             rows.append((run_id, now, "books_bronze", None, self.books_bronze.num_rows(), None))
@@ -265,6 +282,24 @@ class BookstorePipeline:
         self.events.append(rows)
         return run_id
 
+    def publish(self, session: SparkSession) -> None:
+        """Make every dataset readable by name in the current schema of ``session``.
+
+        Tables are external: they read the pipeline's own files. Call it after each
+        refresh, since recomputed tables then lie in new folders.
+        """
+        books = VersionedTable(self.spark, f"{self.workdir}/books_silver")
+        store(books, self.books_silver())
+        tables = {"customers": self.customers, "books_silver": books, "author_counts_state": self.author_counts,
+                  **{self.country_table_name(c): t for c, t in self.country_tables.items()}}
+        for name, table in tables.items():
+            e = table.refresh().entry()
+            publish_folder(session, name, e["data_paths"][0], table.schema, e["comment"])
+        for name in ("orders_raw", "orders_cleaned", "books_bronze"):
+            stream = getattr(self, name)
+            publish_folder(session, name, stream.folder, stream.read().schema, stream.comment())
+        session.sql(BOOKS_SALES_VIEW)
+
     # ---------------------------------------------------------------- results
     def country_daily_books(self) -> DataFrame:
         """All country tables as one result with a country column."""
@@ -325,20 +360,14 @@ class SchoolPipeline:
                                      f"{self.workdir}/_schemas/enrollments", ENROLLMENT_SCHEMA)
         self.enrollments_bronze.record(run(self.enrollments_bronze.write_stream(stream)))
         students = read_json(self.spark, self.students_dir)
-        if self.students.exists():
-            self.students.overwrite(students, check_schema=False)
-        else:
-            self.students.create_as(students, comment="Students from JSON")
+        store(self.students, students, "Students from JSON")
         joined = enrollments_cleaned(self.enrollments_bronze.read_stream(), self.students.read())
         rule = F.col("email").isNotNull()
         checked = keep_valid(observe_rule(joined, VALID_EMAIL, rule), {VALID_EMAIL: rule})
         batches = self.enrollments_cleaned.record(
             run(self.enrollments_cleaned.write_stream(checked)))
         gold = sales_per_country(self.enrollments_cleaned.read())
-        if self.gold.exists():
-            self.gold.overwrite(gold, check_schema=False)
-        else:
-            self.gold.create_as(gold, comment="Enrollment count and amount per country")
+        store(self.gold, gold, "Enrollment count and amount per country")
         now = utc_now()
         self.events.append([
             (run_id, now, "enrollments_bronze", None, self.enrollments_bronze.num_rows(), None),

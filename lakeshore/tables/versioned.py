@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from lakeshore.operators import changes
 from lakeshore.sources import fs
-from lakeshore.sources.schemas import merge_schemas, under_schema
+from lakeshore.sources.schemas import added_fields, merge_schemas, under_schema
 
 DEFAULT_RETENTION_HOURS = 168
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -182,6 +182,17 @@ class VersionedTable:
         e = self.entry(version)
         return self._read(e["data_paths"] or [], e)
 
+    def appended(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that some versions added by an append, each in a folder of its own."""
+        folders = [f"{self.path}/data/{_inside(p).split('/')[0]}" for v in versions
+                   for p in self.entry(v)["data_paths"][-1:]]
+        return self._read(folders, self.entry())
+
+    def follow_history(self) -> DataFrame:
+        """The version entries as a stream: those so far, then each later one."""
+        return (self.spark.readStream.schema(HISTORY_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(self.history_path))
+
     def _schema_of(self, e: dict) -> T.StructType:
         return T.StructType.fromJson(json.loads(e["schema_json"]))
 
@@ -336,10 +347,12 @@ class VersionedTable:
         """
         prev, schema = self.entry(), self.schema
         since = list(prev["schema_versions"])
+        parameters = parameters or {"mode": "Append"}
         version = self._next_version()
         if grow_schema:
             grown = merge_schemas(schema, df.schema)
             if not _same_columns(grown, schema):
+                parameters = {**parameters, "added_fields": added_fields(schema, grown)}
                 schema, since = grown, [*since, version]
             checked = under_schema(df, schema)
         else:
@@ -347,7 +360,7 @@ class VersionedTable:
         target, m = self._write(checked, version)
         rows = prev["num_rows"] + m["written"] if prev["num_rows"] is not None else None
         return self._commit(operation, [*(prev["data_paths"] or []), target], schema,
-                            rows, parameters=parameters or {"mode": "Append"},
+                            rows, parameters=parameters,
                             metrics={**m, "inserted": m["written"]}, batch_id=batch_id,
                             schema_versions=since)
 
