@@ -1,6 +1,7 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
-Each slot of the filter holds a bit mask with one bit per language. An n-gram
+Each slot of the filter holds a bit mask with one bit per language, in as many
+64-bit words as the languages need. An n-gram
 sets the bits of its languages in ``HASHES`` slots; the AND of these slots tells
 in one step which languages know it. A text is given the language that knows the
 largest share of its n-grams, after the share that the language's own fill would
@@ -67,8 +68,6 @@ def learn_languages(documents: DataFrame, usable: Column, id_col: str = "doc_id"
     seen = map_text(texts, "text", "grams array<long>", distinct)
     sizes = {r.language: r.n for r in chosen.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = tuple(sorted(sizes))
-    if len(languages) > 64:
-        raise ValueError("a filter holds at most 64 languages")
     found = (seen.select("language", F.explode("grams").alias("gram")).groupBy("language", "gram")
              .agg(F.count(F.lit(1)).alias("n")).where("n > 1").toArrow())
     grams = found["gram"].to_numpy().view(np.uint64)
@@ -79,10 +78,10 @@ def learn_languages(documents: DataFrame, usable: Column, id_col: str = "doc_id"
     highest = np.zeros(len(distinct_grams))
     np.maximum.at(highest, at, share)
     own = share >= highest[at] / 4
-    slots = np.zeros(SLOTS, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
     for place in _places(grams[own]):
-        np.bitwise_or.at(slots, place, np.uint64(1) << index[own].astype(np.uint64))
-    fill = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
+        np.bitwise_or.at(slots, (index[own] // 64, place), np.uint64(1) << (index[own] % 64).astype(np.uint64))
+    fill = np.array([np.mean(slots[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))])
     return LanguageFilter(languages, slots, fill ** HASHES)
 
 
@@ -93,8 +92,8 @@ def predict_language(model: LanguageFilter, text: bytes | None) -> tuple[str, fl
             and not any(c.isalpha() for c in text.decode("utf-8", "replace"))):
         return UNDETERMINED, 0.0
     ngrams = _ngrams(text)
-    masks = np.bitwise_and.reduce([model.slots[p] for p in _places(ngrams)])
-    known = np.array([np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(model.languages))])
+    masks = np.bitwise_and.reduce([model.slots[:, p] for p in _places(ngrams)])
+    known = np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(model.languages))])
     scores = (known / max(1, len(ngrams)) - model.by_chance) / (1 - model.by_chance)
     best = int(np.argmax(scores))
     return model.languages[best], float(np.clip(scores[best], 0, 1))

@@ -36,13 +36,14 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, id_co
     """What each vector number adds to the log odds of label 1; the last entry is the bias.
 
     Learns from the whole texts of at most ``max_rows`` labelled documents,
-    chosen by a hash of their id.
+    chosen by a hash of their id. Of several labels of one id the least counts, and
+    of several texts the first in order. Without labelled documents every score is 0.5.
     """
     chosen = (labels.where(usable & F.col(label_col).isNotNull())
-              .select(id_col, F.col(label_col).cast("int").alias("label")).dropDuplicates([id_col])
+              .groupBy(id_col).agg(F.min(F.col(label_col).cast("int")).alias("label"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
     texts = (documents.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
-             .select(id_col, "label", "text"))
+             .groupBy(id_col, "label").agg(F.min("text").alias("text")))
 
     def counted(batch):
         found = [np.unique(features(t), return_counts=True) for t in batch]
@@ -52,6 +53,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, id_co
     rows = map_text(texts, "text", "numbers array<int>, counts array<int>", counted).toArrow().sort_by(id_col)
     docs = [(label, n.values.to_numpy(), c.values.to_numpy() / max(1, c.values.to_numpy().sum()))
             for label, n, c in zip(rows["label"].to_pylist(), rows["numbers"], rows["counts"])]
+    if not docs:
+        return np.zeros((1 << BITS) + 1)
     random = np.random.default_rng(7)
     vectors = random.normal(0, 0.3, (1 << BITS, DIMENSIONS))
     layer, bias = random.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2)
@@ -76,10 +79,11 @@ def train_quality(documents: DataFrame, labels: DataFrame, usable: Column, id_co
 def score_quality(documents: DataFrame, model: np.ndarray, text_col: str = "text") -> DataFrame:
     """The other columns of ``documents`` with ``score``, the probability of label 1.
 
-    The whole text counts. A null or empty text has score 0.
+    The whole text counts. A text that is null, empty or too short to have a word or
+    three bytes has score 0.
     """
     def run(texts):
-        means = np.array([model[features(t)].mean() if t else -np.inf for t in texts])
+        means = np.array([model[f].mean() if len(f := features(t)) else -np.inf for t in texts])
         return {"score": pa.array(1 / (1 + np.exp(-means - model[-1])), pa.float64())}
 
     return map_text(documents, text_col, "score double", run)

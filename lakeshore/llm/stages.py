@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import remainder, unused
+from lakeshore.llm.common import remainder, stored, unused
 from lakeshore.llm.language_id import UNDETERMINED, identify_languages, learn_languages
 from lakeshore.llm.near_duplicates import near_duplicates
 from lakeshore.llm.secret_scan import redact, scan_secrets
 from lakeshore.llm.sequence_packing import pack_documents
 from lakeshore.llm.source_mixing import mix_sources
 
+NUMBERED_BY_TEXT = 1 << 62  # ids from here on stand for a text
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that can be told: no text, or none with letters."""
@@ -27,16 +28,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id all stay.
+    Rows without an id, or with one that several rows have, are told apart by
+    their text: different texts are different documents. They come after all
+    others in a group.
     """
-    found = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    n, kept = unused(docs, "n"), unused(docs, "kept")
-    of = found.select(F.col("doc_id").alias("_of"), F.col("n").alias(n), F.col("kept").alias(kept))
+    row, repeated = unused(docs, "row"), unused(docs, "repeated")
+    ids = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+                 .select(F.col("doc_id").alias(repeated)), "repeated-ids")
+    by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(NUMBERED_BY_TEXT)
+    numbered = docs.join(ids, F.col("doc_id") == F.col(repeated), "left").withColumn(
+        row, F.when(F.col("doc_id").isNotNull() & F.col(repeated).isNull(), F.col("doc_id")).otherwise(by_text))
+    copies = near_duplicates(numbered, row).where("not kept").select(row).distinct()
+    left = numbered.join(stored(copies, "copies"), row, "left_anti")
     own = [F.col(f"`{c}`") for c in docs.columns]
-    left = docs.join(of, docs.doc_id == of["_of"], "left").where(F.coalesce(F.col(kept), F.lit(True)))
-    once = left.where(F.coalesce(F.col(n), F.lit(1)) == 1).select(*own)
-    return once.unionByName(left.where(F.col(n) > 1).select(*own).dropDuplicates(["doc_id"]))
+    once = left.where(F.col(row) >= NUMBERED_BY_TEXT).dropDuplicates([row])
+    return left.where(F.col(row) < NUMBERED_BY_TEXT).select(*own).unionByName(once.select(*own))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
