@@ -2,8 +2,8 @@
 
 import pytest
 
-from lakeshore.plans import (bookstore, catalog, customers, hr, orders_tables, reference_sql,
-                             school)
+from lakeshore.plans import (bookstore, catalog, customers, hr, orders_tables, recommendations,
+                             reference_sql, school)
 from tests.helpers import assert_same, duck_connection
 
 BATCH = {
@@ -35,6 +35,8 @@ BATCH = {
     "schema_enforced_overwrite": orders_tables.schema_enforced_overwrite,
     "replace_table_as_select": orders_tables.replace_table_as_select,
     "orders_drop_load": orders_tables.orders_drop_load,
+    "books_bought_together": recommendations.books_bought_together,
+    "author_sales_at_order_time": recommendations.author_sales_at_order_time,
 }
 
 
