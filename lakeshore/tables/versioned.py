@@ -59,6 +59,8 @@ HISTORY_SCHEMA = T.StructType([
 
 # Columns of located rows: their file and their number in it.
 FILE, ROW = "__file", "__row"
+# The column whose values name the folders of a write in parts; not hidden like names with "_" first.
+PART = "lakeshore_part"
 
 # Data folders written by this process, the only ones ``vacuum`` may remove.
 _WRITTEN_HERE: set[str] = set()
@@ -461,8 +463,8 @@ class VersionedTable:
         old = [folders[p] for p in parts if p in folders]
         held = self._read(old, e).count() if old else 0
         version = self._next_version()
-        placed = self._checked(df).withColumn("part", part.cast("long"))
-        target, m = self._write(placed.hint("rebalance", "part"), version, parts="part")
+        placed = self._checked(df).withColumn(PART, part.cast("long"))
+        target, m = self._write(placed.hint("rebalance", PART), version, parts=PART)
         new = [f.path for f in fs.list_dir(self.spark, target) if f.is_dir]
         kept = [path for p, path in folders.items() if p not in parts]
         return self._commit(operation, kept + new, self.schema, e["num_rows"] - held + m["written"],
@@ -530,12 +532,12 @@ class VersionedTable:
             return self._commit("OPTIMIZE", e["data_paths"], self.schema, e["num_rows"],
                                 parameters=settings, metrics={"written": 0})
         files = [path for path in sizes if _inside(path) in packed]
-        places = self.spark.createDataFrame(list(packed.items()), "name string, pack long")
-        name = F.substring_index(F.col(FILE), "/data/", -1)
-        rows = (self._read(files, e, located=True).withColumn("name", name).join(places, "name")
-                .drop("name", FILE, ROW).repartition("pack"))
+        places = self.spark.createDataFrame(list(packed.items()), f"__inside string, {PART} long")
+        inside = F.substring_index(F.col(FILE), "/data/", -1)
+        rows = (self._read(files, e, located=True).join(places, inside == F.col("__inside"))
+                .drop("__inside", FILE, ROW).repartition(PART))
         kept = self._without(files)
-        folder, m = self._write(rows, version, parts="pack")
+        folder, m = self._write(rows, version, parts=PART)
         new = [f.path for f in fs.list_dir(self.spark, folder) if f.is_dir]
         return self._commit("OPTIMIZE", kept + new, self.schema, e["num_rows"], parameters=settings, metrics=m)
 

@@ -294,3 +294,15 @@ def test_recording_a_grant_without_principal_again_adds_nothing(spark, tmp_path)
     for _ in range(2):
         record_grants(table, requests)
     assert [tuple(r) for r in table.read().collect()] == [(None, "SELECT", "TABLE", "t")]
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    table = fresh(spark, tmp_path)
+    rows = [(i, "n", "p", "k", "f") for i in range(20)]
+    table.create_as(spark.createDataFrame(rows, "id long, name string, part string, pack string, file string").repartition(4))
+    table.compact(target_file_rows=15)
+    table.cluster_by("name", num_files=2)
+    assert sorted(tuple(r) for r in table.read().collect()) == rows
+    table.delete()
+    table.replace_parts(table.read(0), F.col("id") % 3, range(3))
+    assert sorted(tuple(r) for r in table.read().collect()) == rows
