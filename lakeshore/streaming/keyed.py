@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.streaming.tables import start_with_state
 from lakeshore.tables.versioned import VersionedTable
 
 BUCKETS = 8
@@ -81,13 +82,7 @@ def update_by_part(df: DataFrame, table: VersionedTable, checkpoint: str, keys:
 
     writer = (df.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    conf = df.sparkSession.conf
-    saved = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions or saved))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", saved)
+    return start_with_state(writer, df.sparkSession, state_partitions)
 
 
 def count_changes(source: VersionedTable, counts: VersionedTable, group: str, count: str,

@@ -24,7 +24,7 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from lakeshore.sources import fs
 from lakeshore.tables.versioned import VersionedTable
@@ -207,12 +207,15 @@ def replace_each_trigger(df: DataFrame, table: VersionedTable, checkpoint: str,
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=available_now))
-    if state_partitions is None:
-        return writer.start()
-    conf = df.sparkSession.conf
-    saved = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return start_with_state(writer, df.sparkSession, state_partitions)
+
+
+def start_with_state(writer: DataStreamWriter, spark: SparkSession,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query whose new state gets ``state_partitions``; the session's setting is kept."""
+    saved = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or saved))
     try:
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", saved)
+        spark.conf.set("spark.sql.shuffle.partitions", saved)
