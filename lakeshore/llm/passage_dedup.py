@@ -8,7 +8,8 @@ merge-sorted. Prefix polynomial hashes compare two suffixes over ``LENGTH`` byte
 in one step; neighbours that agree are confirmed byte by byte.
 
 A hash found in very many texts is not gathered in one task: equal places are
-counted as wholes first, and the suffixes of the others are counted by their hash.
+counted as wholes first, and the suffixes of the others are counted by their hash
+and then by a digest of their bytes.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def _places(batches):
         for i in range(0, len(rows), 10000):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), t) for c, t in zip(zip(*rows[i:i + 10000]), (
-                    pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()))],
+                    pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.binary()))],
                 names=["file", "common", "key", "start", "piece"])
 
 
@@ -147,8 +148,14 @@ def _common_repeats(places: DataFrame) -> DataFrame:
 
     each = stored(map_text(wholes, "piece", "suffixes array<long>", suffixes)
                   .select("whole", "n", F.posexplode("suffixes").alias("at", "suffix")), "suffixes")
-    often = stored(each.groupBy("suffix").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "often")
-    alone = (each.where("n = 1").join(often, "suffix").select("whole", "at")
+    alike = each.groupBy("suffix").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("suffix")
+    digest = F.unhex(F.md5(F.substring("piece", F.col("at") + 1, F.lit(LENGTH))))
+    found = stored(each.join(stored(alike, "alike"), "suffix").groupBy("whole", "n")
+                   .agg(F.collect_list("at").alias("ats")).join(wholes.select("whole", "piece"), "whole")
+                   .select("whole", "n", "piece", F.explode("ats").alias("at"))
+                   .select("whole", "n", "at", digest.alias("digest")), "alike-suffixes")
+    often = found.groupBy("digest").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("digest")
+    alone = (found.where("n = 1").join(stored(often, "often"), "digest").select("whole", "at")
              .join(whole.select("whole", "key", "start"), "whole"))
     return same.union(alone.select("key", (F.col("start") + F.col("at")).alias("start"),
                                    (F.col("start") + F.col("at") + LENGTH).alias("end")))
@@ -172,37 +179,41 @@ def _cut(batches):
 
 
 def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             with_kept: bool = False) -> DataFrame:
+                             with_kept: bool = False, common: int = COMMON) -> DataFrame:
     """One row per document: its bytes, those removed, and the hash of the rest.
 
     A byte is removed if a string of ``LENGTH`` bytes that covers it starts at
     another place too, in the same document or another one. Columns: the id,
     ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
     ``kept_sha256`` and on request ``kept``, the remaining bytes. Null texts are
-    empty. Every row is returned; rows that repeat a text are copies of it.
+    empty. Every row is returned; rows that repeat a text are copies of it. Texts are
+    told apart by a 128-bit digest. Hashes found in more than ``common`` texts are
+    handled in parts; the result is the same for any value.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    docs = documents.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    docs = documents.select(F.col(f"`{id_col}`").alias("id"), F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     filed = map_text(docs.where(F.octet_length("text") >= LENGTH).select("key", "text"), "text",
                      "files array<long>, twice array<boolean>", _files)
     posts = stored(filed.select("key", F.explode(F.arrays_zip("files", "twice")).alias("f"))
                    .select("key", F.col("f.files").alias("file"), F.col("f.twice").alias("twice")), "files")
-    shared = stored(posts.groupBy("file").agg(F.min("key").alias("low"), F.max("key").alias("high"),
-                                              F.max("twice").alias("twice"), F.count(F.lit(1)).alias("n"))
-                    .where("low < high or twice").select("file", (F.col("n") > COMMON).alias("common")), "shared")
+    # Two numbers stand for the key here, as Spark aggregates these without sorting.
+    a, b = F.xxhash64("key"), F.hash("key")
+    several = (F.min(a) < F.max(a)) | (F.min(b) < F.max(b)) | F.max("twice")
+    shared = stored(posts.groupBy("file").agg(several.alias("several"), F.count(F.lit(1)).alias("n"))
+                    .where("several").select("file", (F.col("n") > common).alias("common")), "shared")
     wanted = (posts.select("key", "file").join(shared, "file").groupBy("key")
               .agg(F.collect_set(F.struct("file", "common")).alias("files")))
     texts = stored(docs.select("key", "text").join(stored(wanted, "wanted"), "key").dropDuplicates(["key"]),
                    "shared-texts")
     places = stored(texts.select("key", "files", "text").mapInArrow(
-        _places, "file long, common boolean, key long, start long, piece binary"), "places")
+        _places, "file long, common boolean, key binary, start long, piece binary"), "places")
     tasks = max(1, -(-places.count() // TASK_PLACES))
     rare = (places.where("not common").repartition(tasks, "file").select("key", "start", "piece")
-            .mapInArrow(_sorted_repeats, "key long, start long, end long"))
+            .mapInArrow(_sorted_repeats, "key binary, start long, end long"))
     spans = stored(rare.union(_common_repeats(places.where("common").drop("common", "file"))), "spans")
     cut = stored(texts.select("key", "text")
                  .join(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "key")
-                 .mapInArrow(_cut, "key long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+                 .mapInArrow(_cut, "key binary, n_removed long, n_spans long, kept_sha256 string, kept binary")
                  .drop(*([] if with_kept else ["kept"])), "cut")
 
     size = F.octet_length("text").cast("long")

@@ -60,17 +60,19 @@ def test_near_duplicates(docs, none):
     assert near_duplicates(none).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark, docs, none):
+@pytest.mark.parametrize("common", [5000, 2])
+def test_repeated_passages_equal_brute_force(spark, docs, none, common):
     shared = prose(9, 70)
     rows = [(i, f"{prose(20 + i, 40)} {shared} {prose(40 + i, 40)}é" * (1 + i % 2)) for i in range(6)]
+    rows += [(6 + i, rows[0][1]) for i in range(3)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     seen = Counter(t[i:i + 200] for _, s in rows for t in [s.encode()] for i in range(len(t) - 199))
-    for r in remove_repeated_passages(texts, with_kept=True).collect():
+    for r in remove_repeated_passages(texts, with_kept=True, common=common).collect():
         t = dict(rows)[r.doc_id].encode()
         gone = {j for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for j in range(i, i + 200)}
         kept = bytes(c for i, c in enumerate(t) if i not in gone)
         assert (r.n_removed, r.kept_sha256, bytes(r.kept)) == (len(gone), hashlib.sha256(kept).hexdigest(), kept)
-    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: r for r in remove_repeated_passages(docs, common=common).collect()}
     assert got[1].n_removed == got[1].n_bytes and got[4].n_bytes == 0 and got[9].n_removed == 0
     assert got[11].n_removed == 1000
     assert remove_repeated_passages(none).count() == 0
