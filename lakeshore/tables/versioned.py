@@ -11,7 +11,8 @@ find the files that hold matching rows, write those anew and list all others
 again. A table may be kept in parts (a folder each), so that a batch replaces the
 parts it touches. Compaction rewrites small files alone. A restore lists the paths
 of an older version again without copying data. Every version stays readable until
-``vacuum`` removes what no retained version lists.
+``vacuum`` removes what no retained version lists, or ``erase`` removes the files
+that held somebody's rows.
 
 One writer per table is required. The history row is written with
 ``errorifexists``, which stops most accidental second writers but is no lock. A
@@ -74,6 +75,10 @@ class RetentionTooShortError(ValueError):
     """A vacuum retention below the safety minimum without an explicit override."""
 
 
+class ErasedVersionError(LookupError):
+    """A version from before an erasure, which has lost files since."""
+
+
 def _inside(path: str) -> str:
     """A path below the table's ``data`` folder, however its file system is spelled."""
     return path[path.rindex("/data/") + 6:]
@@ -181,9 +186,20 @@ class VersionedTable:
     # ------------------------------------------------------------ reads
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (latest when None), ``VERSION AS OF n``."""
-        e = self.entry(version)
+        e = self._intact(version)
         return self._read(e["data_paths"] or [], e)
 
+    def _intact(self, version: int | None) -> dict:
+        """The version's entry, unless a later erasure has taken files from it."""
+        e = self.entry(version)
+        if e["version"] < self._latest:
+            later = self._history_frame().where(
+                (F.col("operation") == "ERASE") & (F.col("version") > e["version"])
+                & (F.get_json_object("parameters", "$.erased_files").cast("long") > 0))
+            if not later.isEmpty():
+                raise ErasedVersionError(f"version {version} of {self.path} is from before an erasure")
+        return e
+
     def appended(self, versions: Iterable[int]) -> DataFrame:
         """The rows that some versions added by an append, each in a folder of its own."""
         folders = [f"{self.path}/data/{_inside(p).split('/')[0]}" for v in versions
@@ -438,14 +454,63 @@ class VersionedTable:
                              [F.count_if(F.col(changes.UPDATED)).alias("updated"),
                               F.count_if(F.col(changes.INSERTED)).alias("inserted")])
 
+    def erase(self, column: str, values: DataFrame) -> list[str]:
+        """Delete the rows whose ``column`` equals one of ``values``, from all files of the table.
+
+        ``values`` has one column. The current files that hold such rows are written
+        anew without them. Then every file that held one is removed, whichever version
+        or failed write it is from; other files stay as they are. Versions from before
+        can't be read any more if a file was removed. NULL equals nothing.
+
+        Only files that this process wrote are removed. Returns the others that still
+        hold such rows, for whoever owns them to remove. An erasure that failed halfway
+        is finished by the next one.
+        """
+        e, version = self.entry(), self._next_version()
+        values = values.toDF("__value")
+        same = F.col(column) == F.col("__value")
+        if not fs.exists(self.spark, f"{self.path}/data"):
+            self._commit("ERASE", [], self.schema, e["num_rows"], {"column": column, "erased_files": 0}, {"deleted": 0})
+            return []
+        stored = (self.spark.read.schema(T.StructType([self.schema[column]])).option("recursiveFileLookup", "true")
+                  .parquet(f"{self.path}/data").select(column, F.col("_metadata.file_path").alias(FILE)))
+        holding = self._rows_by_file(stored.join(values, same, "left_semi"))
+        paths = e["data_paths"] or []
+        listed = {_inside(p) for p in paths}
+        current = {f: n for f, n in holding.items() if listed & {_inside(f), _inside(f).rsplit("/", 1)[0]}}
+        kept, m = paths, {"written": 0}
+        if current:
+            kept = self._without(current)
+            rows = self._read(current, e, located=True).join(values, same, "left_anti").drop(ROW)
+            if all(f"/{PART}=" in p for p in paths):
+                part = F.regexp_extract(FILE, f"/{PART}=(-?[0-9]+)/", 1).cast("long")
+                folder, m = self._write(rows.withColumn(PART, part).drop(FILE), version, parts=PART)
+                kept = kept + [f.path for f in fs.list_dir(self.spark, folder) if f.is_dir]
+            else:
+                folder, m = self._write(rows.drop(FILE), version)
+                kept = kept + [folder] * (m["written"] > 0)
+        gone = sum(current.values())
+        self._commit("ERASE", kept, self.schema, e["num_rows"] - gone if e["num_rows"] is not None else None,
+                     {"column": column, "erased_files": len(holding)}, {**m, "deleted": gone})
+        left = []
+        for path in sorted(holding):
+            if f"{self.path}/data/{_inside(path).split('/')[0]}" in _WRITTEN_HERE:
+                fs.delete_tree(self.spark, path)
+            else:
+                left.append(path)
+        return left
+
     # ------------------------------------------------------------ parts
-    def parts(self, version: int | None = None) -> dict[int, str]:
-        """The folder of each part, for a table that ``replace_parts`` writes."""
-        return {int(path.rsplit("=", 1)[1]): path for path in self.entry(version)["data_paths"] or []}
+    def parts(self, version: int | None = None) -> dict[int, list[str]]:
+        """The folders and files of each part, for a table that ``replace_parts`` writes."""
+        found: dict[int, list[str]] = {}
+        for path in self.entry(version)["data_paths"] or []:
+            found.setdefault(int(re.search(f"/{PART}=(-?[0-9]+)", path)[1]), []).append(path)
+        return found
 
     def read_parts(self, parts: Iterable[int], version: int | None = None) -> DataFrame:
-        folders = self.parts(version)
-        return self._read([folders[p] for p in sorted(parts) if p in folders], self.entry(version))
+        held = self.parts(version)
+        return self._read([path for p in sorted(parts) for path in held.get(p, [])], self._intact(version))
 
     def changed_parts(self, since: int, until: int | None = None) -> set[int]:
         """The parts written, replaced or dropped between two versions."""
@@ -459,20 +524,20 @@ class VersionedTable:
         ``part`` gives a row's part as a whole number. A part without rows is dropped.
         """
         e, parts = self.entry(), set(parts)
-        folders = self.parts()
-        old = [folders[p] for p in parts if p in folders]
+        held_by = self.parts()
+        old = [path for p in parts for path in held_by.get(p, [])]
         held = self._read(old, e).count() if old else 0
         version = self._next_version()
         placed = self._checked(df).withColumn(PART, part.cast("long"))
         target, m = self._write(placed.hint("rebalance", PART), version, parts=PART)
         new = [f.path for f in fs.list_dir(self.spark, target) if f.is_dir]
-        kept = [path for p, path in folders.items() if p not in parts]
+        kept = [path for p, paths in held_by.items() if p not in parts for path in paths]
         return self._commit(operation, kept + new, self.schema, e["num_rows"] - held + m["written"],
                             parameters={"parts": len(parts), **(parameters or {})}, metrics=m, batch_id=batch_id)
 
     def restore(self, version: int) -> int:
         """``RESTORE TABLE t TO VERSION AS OF n``: a new version listing n's folders."""
-        old = self.entry(version)
+        old = self._intact(version)
         schema = T.StructType.fromJson(json.loads(old["schema_json"]))
         return self._commit("RESTORE", list(old["data_paths"] or []), schema, old["num_rows"],
                             parameters={"version": version}, schema_versions=old["schema_versions"])
