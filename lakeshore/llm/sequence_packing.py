@@ -2,8 +2,12 @@
 
 Bins are kept in the order of the room they have left. A piece looks from the
 smallest room that holds it upwards until a bin is compatible: it may not hold
-a piece of the same duplicate cluster, and only ``per_source`` of one source.
-Each bin carries bitmaps of its clusters and sources for this test.
+a piece of the same duplicate cluster, and only so many of one source. Each bin
+carries bitmaps of its clusters and sources for this test.
+
+A source may have ``per_source`` pieces in a bin, or ``ABOVE_AVERAGE`` times what
+it has in a full bin on average if that is more. So small sources are spread out,
+and one that makes up much of the text still fills its bins.
 """
 
 from __future__ import annotations
@@ -18,19 +22,25 @@ from pyspark.sql import functions as F
 from lakeshore.llm.common import as_bytes, stored, word_bounds
 from lakeshore.llm.source_mixing import WORD
 
+ABOVE_AVERAGE = 4
+
 
 def best_fit(pieces: list[tuple[int, object, object]], capacity: int, per_source: int
              ) -> list[tuple[int, int]]:
     """(bin, offset) for each (length, source, cluster), longest pieces first."""
-    lanes = {s: per_source * i for i, s in enumerate(dict.fromkeys(p[1] for p in pieces))}
+    least_bins = max(1, -(-sum(p[0] for p in pieces) // capacity))
+    lanes, width = {}, 0
+    for s, n in Counter(p[1] for p in pieces).items():
+        most = max(per_source, -(-ABOVE_AVERAGE * n // least_bins))
+        lanes[s] = width, (1 << most) - 1
+        width += most
     often = Counter(p[2] for p in pieces if p[2] is not None)
     bits = {c: 1 << i for i, c in enumerate(c for c, n in often.items() if n > 1)}
     rooms: list[tuple[int, int]] = []
     source_bits, cluster_bits, out = [], [], [(0, 0)] * len(pieces)
-    full = (1 << per_source) - 1
     for i in sorted(range(len(pieces)), key=lambda i: (-pieces[i][0], i)):
         length, source, cluster = pieces[i]
-        lane, cluster = lanes[source], bits.get(cluster, 0)
+        (lane, full), cluster = lanes[source], bits.get(cluster, 0)
         at = bisect_left(rooms, (length, -1))
         while at < len(rooms) and (cluster_bits[rooms[at][1]] & cluster
                                    or source_bits[rooms[at][1]] >> lane & full == full):
@@ -78,7 +88,8 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int =
     ``source``, ``first_word`` in the document and, on request, the piece's
     ``text``. Sequences hold ``capacity`` words. Longer documents are cut into
     full pieces and a rest; nothing is dropped but texts without words. Where
-    ``cluster_col`` is null or not given, equal texts are a cluster. Shards of about
+    ``cluster_col`` is null or not given, equal texts are a cluster. ``per_source`` pieces
+    of a source share a sequence, more where the source makes up much of the text. Shards of about
     ``shard_rows`` documents are packed independently. With ``place_col``, whole
     numbers from 0, shards are consecutive ranges of places and ``sequence_id``
     rises with them; otherwise documents are dealt into shards by hash.

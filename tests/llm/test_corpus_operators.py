@@ -139,6 +139,19 @@ def test_packing(docs, none):
     assert pack_documents(none).count() == 0
 
 
+def test_sequences_are_full_whatever_the_sources():
+    r = random.Random(5)
+    lengths = [min(2048, int(r.lognormvariate(5.5, 1))) + 1 for _ in range(3000)]
+    for sources in (1, 2, 40):
+        bins = best_fit([(n, i % sources, i) for i, n in enumerate(lengths)], 2049, 3)
+        assert sum(lengths) > 0.97 * 2049 * len({b for b, _ in bins})
+    # One source with a third of the pieces, and the most that each of the small ones has in a sequence.
+    of = ["large" if i % 3 == 0 else i % 200 for i in range(len(lengths))]
+    bins = best_fit([(n, s, i) for i, (n, s) in enumerate(zip(lengths, of))], 2049, 3)
+    assert sum(lengths) > 0.97 * 2049 * len({b for b, _ in bins})
+    assert max(n for (_, s), n in Counter((b, s) for (b, _), s in zip(bins, of)).items() if s != "large") <= 3
+
+
 def test_languages(spark, docs, none):
     rows = [(i, prose(i, 60, "abcde" if i % 2 else "vwxyz"), "ab" if i % 2 else "yz") for i in range(60)]
     known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
