@@ -103,10 +103,13 @@ def scan_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     s = F.coalesce("s", F.array().cast("array<struct<start: long, kind: int, end: long, live: boolean>>"))
     base = F.filter("s", lambda x: x["kind"] < 3)
-    count = [F.size(F.filter("s", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-             for k in range(3)]
+
+    def count(kind):
+        return F.size(F.filter("s", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
     return scanned.join(judged, "row", "left").withColumn("s", s).select(
-        F.col("id").alias(id_col), *count, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+        F.col("id").alias(id_col), *map(count, range(3)),
+        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined("s").alias("spans"), F.size(F.filter("s", lambda x: x["live"])).cast("long").alias("n_live"),
         F.transform(F.filter("s", lambda x: ~x["live"]), lambda x: x["start"]).alias("copied"), "text_key")
 

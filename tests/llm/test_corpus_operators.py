@@ -93,6 +93,16 @@ def test_secrets(spark, none):
     assert scan_secrets(none).count() == 0
 
 
+def test_each_kind_of_secret_is_counted_by_itself(spark):
+    """All credentials here are made up for the test."""
+    access, hexes, word = "AKIA" + "Q7" * 8, "0a1b" * 8, "token=zz9zz9"
+    texts = [hexes, f"{word} {word}", f"{access} {hexes} {hexes}", f"{hexes} {word} {access} {word}"]
+    found = scan_secrets(spark.createDataFrame(
+        [(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    assert sorted((r.doc_id, r.n_assign, r.n_access, r.n_hex) for r in found.collect()) == [
+        (0, 0, 0, 1), (1, 2, 0, 0), (2, 0, 1, 2), (3, 2, 1, 1)]
+
+
 def test_secrets_are_judged_by_their_owners(spark):
     """All credentials here are made up for the test."""
     one, rare, common = ("Ab1Cd2Ef3Gh4" + x * 24 for x in "xyz")
