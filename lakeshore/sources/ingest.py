@@ -86,16 +86,29 @@ def parse_with_rescue(lines: DataFrame, schema: T.StructType) -> DataFrame:
     names = [f.name for f in schema.fields]
     raw = F.from_json("value", "map<string,string>")
     rows = lines.where(F.trim("value") != "").select("value", parsed(schema.fields).alias("r"), raw.alias("raw"))
-    # Each field is parsed by itself only in records where something did not fit.
-    unfit = F.when(F.col("r")[broken].isNotNull(), F.array_compact(F.array(*[
-        F.when(parsed([f])[broken].isNotNull(), F.lit(f.name)) for f in schema.fields]))
-    ).otherwise(F.array().cast("array<string>"))
-    rows = rows.withColumn("unfit", unfit)
-    kept = F.map_filter("raw", lambda k, v: v.isNotNull() & (
-        ~k.isin(names) | F.array_contains("unfit", k)))
+    keys = F.map_keys("raw")
+    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
+
+    def unfit(f: T.StructField) -> F.Column:
+        """A plain value that did not fit was read as NULL; others are parsed once more by themselves."""
+        alone = parsed([f])[broken].isNotNull()
+        if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            alone = F.when(repeated, alone).otherwise(F.col("r")[f.name].isNull() & F.col("raw")[f.name].isNotNull())
+        return F.col("r")[broken].isNotNull() & alone
+
+    def entries(wanted) -> F.Column:
+        return F.map_entries(F.map_filter("raw", lambda k, v: v.isNotNull() & wanted(k)))
+
+    def named(name: str):
+        return lambda k: k == name
+
+    # No lambda contains a parser: it would run again for every field of the record.
     pair = "array<struct<field:string,value:string>>"
+    kept = [F.when(unfit(f), entries(named(f.name)).cast(pair)).otherwise(F.array().cast(pair))
+            for f in schema.fields]
+    found = F.flatten(F.array(entries(lambda k: ~k.isin(names)).cast(pair), *kept))
     rescued = F.when(F.col("raw").isNull(), F.array(F.struct(F.lit("_corrupt_record"), F.col("value")))
-                     .cast(pair)).otherwise(F.array_sort(F.map_entries(kept)).cast(pair))
+                     .cast(pair)).otherwise(F.array_sort(found))
     return rows.select(*[F.col("r")[n].alias(n) for n in names], rescued.alias("rescued"))
 
 

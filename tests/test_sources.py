@@ -86,3 +86,29 @@ def test_values_that_do_not_fit_the_schema_are_rescued(spark):
     got = parse_with_rescue(spark.createDataFrame([(x,) for x, _ in lines] + [(" ",)], "value string")
                             .coalesce(1), schema).collect()
     assert [tuple(r) for r in got] == [x for _, x in lines]
+
+
+def test_records_are_not_parsed_again_for_each_of_their_fields(spark):
+    from lakeshore.sources.datasets import ORDER_SCHEMA
+    from lakeshore.sources.ingest import parse_with_rescue
+    rows = parse_with_rescue(spark.range(1).selectExpr("cast(id as string) AS value"), ORDER_SCHEMA)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    inside = plan.split("lambdafunction(")[1:]
+    assert inside
+    for text in inside:
+        depth = 1
+        for end, c in enumerate(text):
+            depth += (c == "(") - (c == ")")
+            if not depth:
+                break
+        assert "from_json" not in text[:end]
+
+
+def test_every_value_of_a_repeated_field_is_rescued(spark):
+    from pyspark.sql import types as T
+
+    from lakeshore.sources.ingest import parse_with_rescue
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    lines = spark.createDataFrame([('{"n": "x", "n": 3}',)], "value string")  # made up for the test
+    got = parse_with_rescue(lines, schema).first()
+    assert got.n == 3 and [tuple(x) for x in got.rescued] == [("n", "3"), ("n", "x")]
