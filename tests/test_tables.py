@@ -306,3 +306,22 @@ def test_columns_may_have_any_name(spark, tmp_path):
     table.delete()
     table.replace_parts(table.read(0), F.col("id") % 3, range(3))
     assert sorted(tuple(r) for r in table.read().collect()) == rows
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    from lakeshore.tables.versioned import LISTING_TASKS
+    rows = spark.range(60)
+    table = VersionedTable(spark, str(tmp_path / "parts"))
+    table.create(rows.schema)
+    table.replace_parts(rows, F.col("id"), range(60))
+    before, context = spark.conf.get(LISTING_TASKS), spark.sparkContext
+    context.setJobGroup("many-folders", "read a table of many folders")
+    try:
+        found = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    tasks = [status.getStageInfo(s).numTasks for j in status.getJobIdsForGroup("many-folders")
+             for s in status.getJobInfo(j).stageIds]
+    assert tasks and max(tasks) <= 2 * context.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS) == before and found.count() == 60
