@@ -14,7 +14,7 @@ from lakeshore.llm.language_id import identify_languages, learn_languages
 from lakeshore.llm.licence_scan import scan_licences
 from lakeshore.llm.near_duplicates import near_duplicates
 from lakeshore.llm.passage_dedup import remove_repeated_passages
-from lakeshore.llm.perplexity_rules import apply_quality_rules, text_counts
+from lakeshore.llm.perplexity_rules import apply_quality_rules, discounts, text_counts, word_difficulty
 from lakeshore.llm.quality_classifier import score_quality, train_quality
 from lakeshore.llm.secret_scan import scan_secrets
 from lakeshore.llm.sequence_packing import best_fit, pack_documents
@@ -190,6 +190,34 @@ def test_quality_rules(docs, none):
     assert apply_quality_rules(none).count() == 0
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefgh", "абвгдежз"])
+def test_quality_rules_reject_shuffled_words(spark, alphabet):
+    """Made-up prose in which each word has three successors; one text has its words shuffled."""
+    words = list(dict.fromkeys(prose(1, 400, alphabet).split()))
+
+    def text(seed):
+        r, at = random.Random(seed), seed
+        return [words[at := (at * 7 + r.randint(1, 3)) % len(words)] for _ in range(300)]
+
+    texts = [text(i) for i in range(200)]
+    random.Random(0).shuffle(texts[7])
+    rows = [(i, " ".join(t), "aa") for i, t in enumerate(texts)]
+    got = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r.doc_id for r in got.where("not kept").collect()] == [7]
+
+
+def test_word_difficulty_equals_plain_counts():
+    r = random.Random(5)
+    seen = [(r.randint(0, 20), int(r.expovariate(0.2)), r.randint(20, 90)) for _ in range(3000)]
+    n = Counter((c, w) for c, w, _ in seen)
+    cut = discounts(np.array(list(n.values())))
+    taken = {k: 1 if x == 1 else cut[min(x, 3)] for k, x in n.items()}
+    total = Counter(c for c, _, _ in seen)
+    left = {c: sum(t for k, t in taken.items() if k[0] == c) for c in total}
+    want = [-np.log((n[c, w] - taken[c, w] + left[c] * np.exp(1 - 2 ** (s / 24))) / total[c]) for c, w, s in seen]
+    assert np.allclose(word_difficulty(np.array([c << 32 | w << 8 | s for c, w, s in seen], np.uint64)), want)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark, none):
     rows = [(1, "r/LICENSE", "The MIT License (MIT)\nwith more text"), (2, "r/a/f", "plain"), (3, "q/f", None),
             (4, "r/b/COPYING", "Licensed under the Apache License, Version 2.0"), (5, "r/b/c/f", ""),
