@@ -40,7 +40,11 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     A text with fewer words is one shingle; one without words has none.
     """
     found = word_hashes((text or b"").lower())
-    return np.unique(runs_of_words(found, min(words, len(found)))) if len(found) else found
+    if not len(found):
+        return found
+    # Much quicker than np.unique on short arrays.
+    runs = np.sort(runs_of_words(found, min(words, len(found))))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def _signatures(words: int):
@@ -56,8 +60,9 @@ def _signatures(words: int):
             keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
             low = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
             for i in range(0, len(found), 4096):
-                part = found[i:i + 4096, None] * _FACTORS
-                low = np.minimum(low, (part ^ (part >> np.uint64(29))).min(axis=0))
+                part = _FACTORS[:, None] * found[i:i + 4096]
+                part ^= part >> np.uint64(29)
+                low = np.minimum(low, part.min(axis=1))
             values.append(low.view(np.int64))
         return {"n_shingles": pa.array(sizes, pa.int64()), "set_key": pa.array(keys, pa.binary()),
                 "signature": pa.array(values, pa.list_(pa.int64()))}
@@ -172,7 +177,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
              .select("id", "signature").dropDuplicates(["id", "signature"]))
     posts = _prefixes(alone)
 
-    wanted = posts.select("id").distinct()
+    # Stored, so that few ids are sent to the texts and not all texts to the ids.
+    wanted = stored(posts.select("id").distinct(), "wanted")
     sets = stored(map_text(docs.join(wanted, "id", "left_semi"), "text", "shingles array<long>",
                            _sets(words)), "shingles")
     near = _confirmed(stored(_to_hubs(posts), "spokes"), sets, percent)

@@ -32,9 +32,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document's pieces in training sequences, near duplicates kept apart."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
     groups = (near_duplicates.near_duplicates(docs).where("doc_id is not null")
-              .groupBy(F.col("doc_id").alias("of")).agg(F.first("component_id").alias("component_id")))
-    grouped = docs.join(stored(groups, "groups"), F.col("doc_id") == F.col("of"), "left").drop("of")
-    return sequence_packing.pack_documents(grouped, cluster_col="component_id")
+              .groupBy(F.col("doc_id").alias("id")).agg(F.first("component_id").alias("cluster")))
+    return sequence_packing.pack_documents(docs, clusters=stored(groups, "groups"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

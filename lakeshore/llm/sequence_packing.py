@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import as_bytes, stored, word_bounds
-from lakeshore.llm.source_mixing import WORD
+from lakeshore.llm.common import as_bytes, map_text, stored, word_bounds
 
 ABOVE_AVERAGE = 4
 
@@ -60,6 +59,11 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int, per_source
     return out
 
 
+def count_words(texts: list[bytes | None]) -> dict[str, list[int]]:
+    """How many words each text has."""
+    return {"words": [len(word_bounds(as_bytes(text))[0]) for text in texts]}
+
+
 def consecutive_shards(places: DataFrame, rows: int) -> DataFrame:
     """(at, shard) for each value of ``place``: ranges of places with about ``rows`` rows each.
 
@@ -81,15 +85,18 @@ def consecutive_shards(places: DataFrame, rows: int) -> DataFrame:
 def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int = 3,
                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                    cluster_col: str | None = None, place_col: str | None = None,
-                   with_text: bool = False, shard_rows: int = 4000) -> DataFrame:
+                   with_text: bool = False, shard_rows: int = 4000,
+                   clusters: DataFrame | None = None) -> DataFrame:
     """One row for each piece of a document and its place in a sequence.
 
     Columns: ``sequence_id``, ``offset`` and ``n_words`` in the sequence, the id,
     ``source``, ``first_word`` in the document and, on request, the piece's
     ``text``. Sequences hold ``capacity`` words. Longer documents are cut into
-    full pieces and a rest; nothing is dropped but texts without words. Where
-    ``cluster_col`` is null or not given, equal texts are a cluster. ``per_source`` pieces
-    of a source share a sequence, more where the source makes up much of the text. Shards of about
+    full pieces and a rest; nothing is dropped but texts without words. The
+    cluster is given by ``cluster_col``, or by ``clusters`` with one row for each
+    ``id`` and its ``cluster``; where both are null or missing, equal texts are a
+    cluster. ``per_source`` pieces of a source share a sequence, more where the
+    source makes up much of the text. Shards of about
     ``shard_rows`` documents are packed independently. With ``place_col``, whole
     numbers from 0, shards are consecutive ranges of places and ``sequence_id``
     rises with them; otherwise documents are dealt into shards by hash.
@@ -99,11 +106,18 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int =
     if cluster_col is not None:
         given = F.col(f"`{cluster_col}`")
         cluster = F.when(given.isNull(), cluster).otherwise(F.xxhash64(given))
-    sized = documents.select(
+    sized = map_text(documents.select(
         F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{source_col}`").cast("string").alias("source"),
-        cluster.alias("cluster"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
+        cluster.alias("cluster"),
         (F.lit(0) if place_col is None else F.col(f"`{place_col}`")).cast("long").alias("place"),
-        *([text.alias("text")] if with_text else [])).where("words > 0")
+        *([text.alias("text")] if with_text else []), text.alias("counted")),
+        "counted", "words long", count_words).where("words > 0")
+    if clusters is not None:
+        # Joined after words are counted, so that whole texts are not exchanged.
+        given = F.when(F.col("given").isNotNull(), F.xxhash64("given"))
+        sized = (sized.join(clusters.select(F.col("id").alias("of"), F.col("cluster").alias("given")),
+                            F.col("id") == F.col("of"), "left")
+                 .withColumn("cluster", F.coalesce(given, "cluster")).drop("of", "given"))
     if place_col is None:
         shards = max(1, -(-documents.count() // shard_rows))
         sized = sized.withColumn("shard", F.pmod(F.xxhash64("id", "cluster"), F.lit(shards)))

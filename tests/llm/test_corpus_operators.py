@@ -149,6 +149,17 @@ def test_packing(docs, none):
     assert pack_documents(none).count() == 0
 
 
+def test_clusters_are_joined_to_counted_words(spark, docs):
+    """The join takes no texts, which would be sorted and exchanged for nothing."""
+    known = docs.where("doc_id is not null").select(F.col("doc_id").alias("id")).distinct()
+    clusters = known.withColumn("cluster", F.expr("nullif(id % 3, 1)"))
+    got = pack_documents(docs, capacity=100, clusters=clusters)
+    above = got._jdf.queryExecution().optimizedPlan().toString().split("MapInArrow")[0]
+    assert "Join" in above and "text#" not in above and "counted#" not in above
+    same = pack_documents(docs.withColumn("of", F.expr("nullif(doc_id % 3, 1)")), capacity=100, cluster_col="of")
+    assert sorted(map(str, got.collect())) == sorted(map(str, same.collect()))
+
+
 def test_sequences_are_full_whatever_the_sources():
     r = random.Random(5)
     lengths = [min(2048, int(r.lognormvariate(5.5, 1))) + 1 for _ in range(3000)]
